@@ -261,3 +261,49 @@ def sentiment_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables.comment_dump(spark, tables_dir), tables.thread_dump(spark, tables_dir),
         tables.term_weights(spark, tables_dir), tables.model_heads(spark, tables_dir), out,
     )
+
+
+# -- sinks and scans of the job's own outputs ------------------------------
+
+def sink_scored_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the scored table as Parquet (marker last) and reads it back."""
+    return score_comments_weighted(spark, tables_dir)
+
+
+def scan_scored_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads a committed scored table back for reporting."""
+    out = storage.fresh_dir(spark, "scan-scored")
+    scoring_plan.run_weighted_scoring(
+        spark, tables.comment_dump(spark, tables_dir), tables.thread_dump(spark, tables_dir),
+        tables.term_weights(spark, tables_dir), tables.model_heads(spark, tables_dir), out,
+    )
+    done = storage.latest_commit(spark, f"{out}/{scoring_plan.SCORED_STAGE}")
+    return scoring_plan.read_scored(spark, done)
+
+
+def sink_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the five CSV reports and reads every data line back with its
+    position in the file."""
+    from forumtone.sources import files
+
+    out = storage.fresh_dir(spark, "report-csv")
+    _, scored = scoring_plan.run_weighted_scoring(
+        spark, tables.comment_dump(spark, tables_dir), tables.thread_dump(spark, tables_dir),
+        tables.term_weights(spark, tables_dir), tables.model_heads(spark, tables_dir), out,
+    )
+    commits = reporting.write_reports(spark, scored, out)
+    parts = []
+    for name, folder, key in reports.REPORTS:
+        lines = files.read_report_csv(spark, commits[name].path, key)
+        # one CSV part per report, read as one partition in file order
+        ordered = lines.withColumn("_at", F.monotonically_increasing_id())
+        parts.append(
+            reports.numbered(ordered, "_at").select(
+                F.lit(folder).alias("report"), F.col("position").cast("int"),
+                F.coalesce(F.col("key"), F.lit("")).alias("key"), "percent_pos", "percent_neg",
+            )
+        )
+    out_rows = parts[0]
+    for p in parts[1:]:
+        out_rows = out_rows.unionByName(p)
+    return out_rows
