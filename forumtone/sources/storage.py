@@ -26,7 +26,6 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 MARKER_PREFIX = "commit-"
 ATTEMPT_PREFIX = "attempt-"
@@ -84,7 +83,8 @@ def commit(
     """Write the marker of a finished attempt. The marker is one small text
     table; Spark's commit protocol makes it appear whole or not at all."""
     now = int(time.time() * 1000)
-    body = json.dumps({"attempt": attempt, "inputs": dict(inputs), "committed_at": now})
+    body = json.dumps({"attempt": attempt, "inputs": dict(inputs), "committed_at": now,
+                       "stage_dir": stage_dir})
     marker = os.path.join(stage_dir, f"{MARKER_PREFIX}{now:015d}-{uuid.uuid4().hex[:8]}")
     spark.createDataFrame([(body,)], "value string").coalesce(1).write.mode(
         "errorifexists"
@@ -92,6 +92,22 @@ def commit(
     return Commit(stage_dir, attempt, dict(inputs))
 
 
+def committed_paths(spark: SparkSession, stage_glob: str) -> list[str]:
+    """Data folders of the newest commit of every stage matching a glob,
+    e.g. one stage per stream batch."""
+    markers = _read_markers(spark, stage_glob)
+    newest: dict[str, dict] = {}
+    for m in markers:
+        d = m.get("stage_dir")
+        if d is None:
+            continue
+        if d not in newest or (m["committed_at"], m["attempt"]) > (
+            newest[d]["committed_at"], newest[d]["attempt"]
+        ):
+            newest[d] = m
+    return sorted(os.path.join(d, m["attempt"]) for d, m in newest.items())
+
+
 def new_attempt() -> str:
     return f"{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
 
@@ -140,7 +156,3 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run below the shared work root."""
     return os.path.join(work_root(spark), "forumtone-runs", f"{name}-{uuid.uuid4().hex}")
 
-
-def marker_value(spark: SparkSession, path: str) -> str:
-    """Read one line written as a small text table (for tests and tools)."""
-    return spark.read.text(path).agg(F.first("value")).first()[0]
