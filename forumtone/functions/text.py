@@ -18,7 +18,7 @@ The chain, in order:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters that count as white space when deciding where a web address
@@ -68,8 +68,13 @@ def spaces_for_breaks(text: Column | str) -> Column:
 
 
 def strip_links(text: Column | str) -> Column:
-    """Replace Markdown links by their anchor text, then delete bare addresses."""
-    anchored = F.regexp_replace(_col(text), MARKDOWN_LINK_PATTERN, "$1")
+    """Replace Markdown links by their anchor text, then delete bare addresses.
+
+    Text without '](' cannot hold a link, so the link pattern only runs on
+    the few bodies that have one.
+    """
+    t = _col(text)
+    anchored = F.when(t.contains("]("), F.regexp_replace(t, MARKDOWN_LINK_PATTERN, "$1")).otherwise(t)
     return F.regexp_replace(anchored, BARE_URL_PATTERN, "")
 
 
@@ -92,52 +97,54 @@ def tokens(text: Column | str) -> Column:
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
-def _words_or_null(toks: Column) -> Column:
-    """The token array with every stop mark replaced by NULL."""
-    return F.transform(toks, lambda t: F.when(~t.isin(*STOP_MARKS), t))
+# N-grams are cut from one string per comment: the tokens joined by single
+# spaces, with every stop mark replaced by a control character that normalised
+# text never holds. A run of words then never spans a stop mark, and every
+# n-gram is a zero-width match at a word start whose look-ahead captures n
+# words. All of it is regular expressions evaluated in the JVM.
+_STOP = "\x01"
+_SEP = "\x02"
+_WORD = "[^ \x01]+"
+_WORD_START = "(?<![^ \x01])"
+_STOP_TOKEN = "(?<![^ ])[.!?:;,](?![^ ])"
 
 
-def _present(arr: Column) -> Column:
-    return F.filter(arr, lambda x: x.isNotNull())
+def _word_line(toks: Column) -> Column:
+    """Tokens joined by spaces, stop marks replaced by the stop character."""
+    return F.regexp_replace(F.array_join(toks, " "), _STOP_TOKEN, _STOP)
 
 
-def unigrams(toks: Column | str) -> Column:
-    """Tokens that are not stop marks, in order, duplicates kept."""
-    return F.filter(_col(toks), lambda t: ~t.isin(*STOP_MARKS))
+def _runs(line: Column, n: int) -> Column:
+    """All runs of ``n`` adjacent words, in order, joined by '_'."""
+    if n == 1:
+        return F.regexp_extract_all(line, F.lit(_WORD), 0)
+    span = " ".join([_WORD] * n)
+    spaced = F.regexp_extract_all(line, F.lit(f"{_WORD_START}(?=({span}))"), 1)
+    # words hold no spaces, so the spaces inside a run are exactly its
+    # joints; no run is empty, so the one empty piece of an empty list goes
+    joined = F.translate(F.array_join(spaced, _SEP), " ", "_")
+    return F.array_remove(F.split(joined, _SEP), "")
 
 
-def _pairs(words: Column) -> Column:
-    # words[i] + '_' + words[i+1]; NULL wherever either side is a stop mark
-    # or past the end, because concat of NULL is NULL.
-    return F.zip_with(
-        words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit("_"), b)
-    )
+def unigrams(toks: Column | str) -> Column:
+    """Tokens that are not stop marks, in order, duplicates kept."""
+    return _runs(_word_line(_col(toks)), 1)
 
 
 def bigrams(toks: Column | str) -> Column:
     """Adjacent word pairs ``a_b``, never across a stop mark."""
-    return _present(_pairs(_words_or_null(_col(toks))))
+    return _runs(_word_line(_col(toks)), 2)
 
 
 def trigrams(toks: Column | str) -> Column:
     """Runs of three adjacent words ``a_b_c``, never across a stop mark."""
-    words = _words_or_null(_col(toks))
-    triples = F.zip_with(
-        _pairs(words), F.slice(words, 3, F.size(words)),
-        lambda ab, c: F.concat(ab, F.lit("_"), c),
-    )
-    return _present(triples)
+    return _runs(_word_line(_col(toks)), 3)
 
 
 def terms_from_tokens(toks: Column | str) -> Column:
     """Unigrams, then bigrams, then trigrams, duplicates kept."""
-    t = _col(toks)
-    words = _words_or_null(t)
-    pairs = _pairs(words)
-    triples = F.zip_with(
-        pairs, F.slice(words, 3, F.size(words)), lambda ab, c: F.concat(ab, F.lit("_"), c)
-    )
-    return F.concat(_present(words), _present(pairs), _present(triples))
+    line = _word_line(_col(toks))
+    return F.concat(_runs(line, 1), _runs(line, 2), _runs(line, 3))
 
 
 def terms(text: Column | str) -> Column:
@@ -145,6 +152,19 @@ def terms(text: Column | str) -> Column:
     return terms_from_tokens(tokens(text))
 
 
+def with_terms(df: DataFrame, text: str = "body", out: str = "terms") -> DataFrame:
+    """Adds the term list of column ``text`` as ``out``.
+
+    Tokens are computed in their own projection and each n-gram pass reads
+    them from there, so the normalising and tokenising regular expressions
+    run once per row instead of once per n-gram length.
+    """
+    line = f"_{out}_line"
+    staged = df.withColumn(line, _word_line(tokens(F.col(text))))
+    l = F.col(line)
+    return staged.withColumn(out, F.concat(_runs(l, 1), _runs(l, 2), _runs(l, 3))).drop(line)
+
+
 def clean_text(toks: Column | str) -> Column:
     """Tokens rejoined by single spaces, stop marks included."""
     return F.array_join(_col(toks), " ")

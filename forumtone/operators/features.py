@@ -20,10 +20,6 @@ MIN_DOC_FREQ = 5
 MAX_VOCABULARY = 262_144
 
 
-def with_terms(df: DataFrame, body: str = "body", out: str = "terms") -> DataFrame:
-    return df.withColumn(out, text.terms(F.col(body)))
-
-
 def term_frequencies(comments: DataFrame, key: str = "id", body: str = "body") -> DataFrame:
     """Per distinct term: ``doc_freq`` (rows containing it) and ``term_freq``
     (occurrences). ``key`` must be unique; rows with no terms contribute
@@ -33,7 +29,8 @@ def term_frequencies(comments: DataFrame, key: str = "id", body: str = "body") -
     when the rows are already partitioned by key (as current versions are),
     so the only exchange is the one on the term.
     """
-    exploded = comments.select(key, F.explode(text.terms(F.col(body))).alias("term"))
+    with_terms = text.with_terms(comments.select(key, body), body, "terms")
+    exploded = with_terms.select(key, F.explode("terms").alias("term"))
     per_row = exploded.groupBy(key, "term").agg(F.count(F.lit(1)).alias("n"))
     return per_row.groupBy("term").agg(
         F.count(F.lit(1)).alias("doc_freq"), F.sum("n").alias("term_freq")

@@ -16,7 +16,6 @@ to the comments adds a shuffle.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,16 +42,6 @@ class Head:
     def weight_column(self) -> str:
         return f"{self.name}_weight"
 
-    @property
-    def margin_cutoff(self) -> float:
-        """The margin above which the probability exceeds the threshold."""
-        t = self.threshold
-        if t <= 0.0:
-            return -math.inf
-        if t >= 1.0:
-            return math.inf
-        return math.log(t / (1.0 - t))
-
 
 def read_heads(model_heads: DataFrame) -> list[Head]:
     """The heads of a model table (a handful of rows, checked)."""
@@ -89,8 +78,10 @@ def weighted_sums(
     """Per key: ``matched_terms`` and the summed weight of each head over the
     distinct terms of the body that have a weight. Keys without any
     weighted term are absent."""
-    source = F.col(terms_col) if terms_col else text.terms(F.col(body))
-    exploded = comments.select(key, F.explode(F.array_distinct(source)).alias("term"))
+    if terms_col is None:
+        comments = text.with_terms(comments.select(key, body), body, "_terms")
+        terms_col = "_terms"
+    exploded = comments.select(key, F.explode(F.array_distinct(terms_col)).alias("term"))
     w = weights.select("term", *[h.weight_column for h in heads])
     matched = exploded.join(bounded_broadcast(w, MAX_BROADCAST_TERMS), "term", "inner")
     return matched.groupBy(key).agg(

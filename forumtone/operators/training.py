@@ -45,42 +45,47 @@ def positive_probability(probability_col: str = "probability") -> Column:
     return vector_to_array(F.col(probability_col)).getItem(1)
 
 
-def exact_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """One row: ``positives``, ``negatives`` and ``auc``, the probability that
-    a random positive outscores a random negative, ties counting one half
-    (NULL without positives or negatives).
-
-    Rows are first reduced to one row per distinct score. Those are range
-    partitioned by score; each range adds the negatives of all earlier
-    ranges (a table of one row per range, broadcast) to a running sum
-    inside its own range, so no step holds more than one range.
+def exact_auc(scored: DataFrame, score: str = "score", label: str = "label",
+              by: tuple[str, ...] = ()) -> DataFrame:
+    """Per group of ``by`` (or one row): ``positives``, ``negatives`` and
+    ``auc``, the probability that a random positive outscores a random
+    negative, ties counting one half (NULL without positives or negatives).
+
+    Rows are first reduced to one row per group and distinct score. Those
+    are range partitioned by (group, score); each range adds the negatives
+    of all earlier ranges of its group (one row per range and group,
+    broadcast) to a running sum inside its own range, so no step holds more
+    than one range.
     """
-    per_score = scored.groupBy(F.col(score).alias("s")).agg(
+    keys = list(by)
+    per_score = scored.groupBy(*keys, F.col(score).alias("s")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("double").alias("p"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("double").alias("n"),
     )
-    ranged = per_score.repartitionByRange("s").withColumn("bucket", F.spark_partition_id())
-    per_bucket = ranged.groupBy("bucket").agg(F.sum("n").alias("bucket_n"))
+    ranged = per_score.repartitionByRange(*keys, "s").withColumn(
+        "bucket", F.spark_partition_id()
+    )
+    per_bucket = ranged.groupBy(*keys, "bucket").agg(F.sum("n").alias("bucket_n"))
+    earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     before = per_bucket.select(
-        "bucket",
-        F.coalesce(
-            F.sum("bucket_n").over(
-                Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0.0),
-        ).alias("n_before_bucket"),
+        *keys, "bucket",
+        F.coalesce(F.sum("bucket_n").over(earlier), F.lit(0.0)).alias("n_before_bucket"),
+    )
+    in_bucket = Window.partitionBy(*keys, "bucket").orderBy("s").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    in_bucket = Window.partitionBy("bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     with_prefix = ranged.withColumn(
         "n_below_in_bucket", F.coalesce(F.sum("n").over(in_bucket), F.lit(0.0))
-    ).join(F.broadcast(before), "bucket", "inner")
+    ).join(F.broadcast(before), [*keys, "bucket"], "inner")
     wins = F.col("p") * (
         F.col("n_before_bucket") + F.col("n_below_in_bucket") + F.lit(0.5) * F.col("n")
     )
-    totals = with_prefix.agg(
-        F.sum("p").alias("P"), F.sum("n").alias("N"), F.sum(wins).alias("W")
-    )
+    sums = [F.sum("p").alias("P"), F.sum("n").alias("N"), F.sum(wins).alias("W")]
+    totals = with_prefix.groupBy(*keys).agg(*sums) if keys else with_prefix.agg(*sums)
     return totals.select(
+        *keys,
         F.coalesce(F.col("P"), F.lit(0.0)).cast("long").alias("positives"),
         F.coalesce(F.col("N"), F.lit(0.0)).cast("long").alias("negatives"),
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("W") / (F.col("P") * F.col("N")))

@@ -35,7 +35,9 @@ def latest_by_key(
     rest = [c for c in columns if c != key and c not in order]
     ranked = list(order) + rest
     best = F.max(F.struct(*[F.col(c) for c in ranked])).alias("_best")
-    out = df.groupBy(key).agg(best)
+    # keys are never NULL; saying so keeps every branch of a plan that reads
+    # the current versions identical, so their shuffle is computed once
+    out = df.where(F.col(key).isNotNull()).groupBy(key).agg(best)
     return out.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in columns])
 
 

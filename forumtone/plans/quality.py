@@ -153,8 +153,8 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     current = q.current_comment_versions(spark, tables_dir).select("body")
     # every comment gives at least one exploded row and exactly one at
     # position 0 (or NULL when it has no terms), which counts the comments
-    exploded = current.select(
-        F.posexplode_outer(text.terms(F.col("body"))).alias("pos", "term")
+    exploded = text.with_terms(current).select(
+        F.posexplode_outer("terms").alias("pos", "term")
     )
     first = F.col("pos").isNull() | (F.col("pos") == 0)
     return exploded.agg(

@@ -37,7 +37,8 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- corpus text -------------------------------------------------------------
 
 def _bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.comment_dump(spark, tables_dir).select("id", "body")
+    """Raw bodies, spread out before the per-row text work."""
+    return tables.spread(tables.comment_dump(spark, tables_dir).select("id", "body"))
 
 
 def corpus_strip_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def corpus_trigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Term list of each body: unigrams, bigrams, trigrams."""
-    return _tokens(spark, tables_dir).select("id", text.terms_from_tokens("tokens").alias("terms"))
+    return text.with_terms(_bodies(spark, tables_dir)).select("id", "terms")
 
 
 def corpus_terms_long(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def write_labelled(spark: SparkSession, comment_dump: DataFrame, labels: DataFra
 
     def build(path: str) -> None:
         rows = prepare.labelled_rows(versions.current_comments(comment_dump), labels)
-        rows.withColumn("terms", text.terms(F.col("body"))).write.mode(
+        text.with_terms(rows).write.mode(
             "errorifexists"
         ).parquet(path)
 
@@ -163,7 +163,7 @@ def score_with_heads(comments: DataFrame, vectorizer: CountVectorizerModel,
                      heads: dict[str, CrossValidatorModel]) -> DataFrame:
     """Adds ``pos``/``neg`` predictions and probabilities from the trained
     heads, applied one after the other to the same rows (no join)."""
-    df = featurise(comments.withColumn("terms", text.terms(F.col("body"))), vectorizer)
+    df = featurise(text.with_terms(comments), vectorizer)
     for head, model in heads.items():
         best = model.bestModel
         best = best.copy().setFeaturesCol("features").setPredictionCol(head).setProbabilityCol(
@@ -232,7 +232,7 @@ def train_sentiment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _labelled_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     comment_dump, labels = _inputs(spark, tables_dir)
     rows = prepare.labelled_rows(versions.current_comments(comment_dump), labels)
-    return rows.withColumn("terms", text.terms(F.col("body")))
+    return text.with_terms(rows)
 
 
 def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,7 +244,7 @@ def vectorize_binary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binary features of current comments over the vocabulary, long form."""
     vocab = fit_vocabulary(spark, tables_dir)
     current = versions.current_comments(tables.comment_dump(spark, tables_dir))
-    rows = current.select("id", text.terms(F.col("body")).alias("terms"))
+    rows = text.with_terms(current.select("id", "body")).select("id", "terms")
     return features.binary_features_long(rows, vocab)
 
 
@@ -361,19 +361,21 @@ def evaluate_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     comment_dump, labels = _inputs(spark, tables_dir)
     heads = scoring.read_heads(tables.model_heads(spark, tables_dir))
     current = versions.current_comments(comment_dump).select("id", "body")
-    margins = scoring.with_margins(current, tables.term_weights(spark, tables_dir), heads)
+    # only comments that carry a label are scored
+    has_label = current.join(labels.select("Input_id"), F.col("id") == F.col("Input_id"),
+                             "left_semi")
+    margins = scoring.with_margins(has_label, tables.term_weights(spark, tables_dir), heads)
     labelled = prepare.labelled_rows(current, labels).select("id", "pos_label", "neg_label")
     joined = labelled.join(margins.drop("body"), "id", "inner")
-    parts = []
-    for h in heads:
-        target = "pos_label" if h.name == "pos" else "neg_label"
-        s = joined.select(
+    per_head = F.explode(F.array(*[
+        F.struct(
+            F.lit(h.name).alias("head"),
             scoring.probability(F.col(f"{h.name}_margin")).alias("score"),
-            F.col(target).alias("label"),
+            F.col("pos_label" if h.name == "pos" else "neg_label").alias("label"),
         )
-        parts.append(training.exact_auc(s).select(F.lit(h.name).alias("head"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        for h in heads
+    ])).alias("h")
+    stacked = joined.select(per_head).select("h.head", "h.score", "h.label")
+    out = training.exact_auc(stacked, by=("head",))
     return out
 

@@ -56,10 +56,11 @@ def scan_labels_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    annotator = F.col("annotator").cast("string")
     return raw.select(
         F.col("Input_id").cast("string").alias("Input_id"),
-        F.col("labeldjt").cast("int").alias("labeldjt"),
-        F.col("annotator").cast("string").alias("annotator"),
+        F.trim(F.col("labeldjt")).cast("int").alias("labeldjt"),
+        F.when(annotator != "", annotator).alias("annotator"),
     )
 
 
@@ -102,7 +103,7 @@ def write_report_csv(report: DataFrame, key: str | None, path: str) -> None:
 
 def read_report_csv(spark: SparkSession, path: str, key: str | None) -> DataFrame:
     """A written report read back in file order, with ``position`` from 1."""
-    raw = spark.read.option("header", True).csv(path)
+    raw = spark.read.option("header", True).option("multiLine", True).csv(path)
     cols = [
         F.col(key).alias("key") if key else F.lit(None).cast("string").alias("key"),
         F.col("percent_pos").cast("double").alias("percent_pos"),

@@ -27,6 +27,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    Large inputs are already split into many file splits and pass
+    unchanged; a small table stored as a single row group would otherwise
+    leave its per-row text work to one task.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def comment_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "comment_dump")
 
