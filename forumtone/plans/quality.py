@@ -22,8 +22,8 @@ RULES = (
     "null_body", "deleted_body", "empty_body", "null_link", "link_not_six",
     "orphan_link", "repeated_id", "late", "null_score",
 )
-# A link to a thread: 't3_' and exactly six characters.
-SIX_CHARACTER_LINK = r"^t3_.{6}$"
+# A link to a thread is this prefix followed by exactly six characters.
+THREAD_LINK_PREFIX = "t3_"
 
 
 def label_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,6 +59,9 @@ def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validation_counts(comment_dump: DataFrame, thread_dump: DataFrame) -> DataFrame:
     """(rule, rows): dump rows breaking each input rule, all rules listed."""
     body, link = F.col("body"), F.col("link_id")
+    six_character_link = link.startswith(THREAD_LINK_PREFIX) & (
+        F.length(link) == len(THREAD_LINK_PREFIX) + prepare.THREAD_KEY_LENGTH
+    )
 
     def n(cond):
         return F.sum(F.when(cond, 1).otherwise(0))
@@ -68,7 +71,7 @@ def validation_counts(comment_dump: DataFrame, thread_dump: DataFrame) -> DataFr
         n(body.isin("[deleted]", "[removed]")).alias("deleted_body"),
         n(body == "").alias("empty_body"),
         n(link.isNull()).alias("null_link"),
-        n(link.isNotNull() & ~link.rlike(SIX_CHARACTER_LINK)).alias("link_not_six"),
+        n(link.isNotNull() & ~six_character_link).alias("link_not_six"),
         n(F.col("created_utc") < PERIOD_START).alias("late"),
         n(F.col("score").isNull()).alias("null_score"),
     )
@@ -76,8 +79,8 @@ def validation_counts(comment_dump: DataFrame, thread_dump: DataFrame) -> DataFr
     repeated = per_id.agg(F.sum(
         F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("repeated_id"))
     thread_ids = thread_dump.select(F.col("id").alias("thread_id")).distinct()
-    links = comment_dump.where(link.rlike(SIX_CHARACTER_LINK)).select(
-        F.substring(link, 4, 6).alias("thread_id")
+    links = comment_dump.where(six_character_link).select(
+        F.substring(link, len(THREAD_LINK_PREFIX) + 1, prepare.THREAD_KEY_LENGTH).alias("thread_id")
     )
     orphan = links.join(thread_ids, "thread_id", "left_anti").agg(
         F.count(F.lit(1)).alias("orphan_link")
@@ -119,7 +122,7 @@ def thread_comment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "link_id"
     ).agg(F.count(F.lit(1)).alias("actual"))
     t = threads.select(F.col("id").alias("thread_id"), F.col("num_comments").alias("reported"))
-    joined = t.join(per_link, F.concat(F.lit("t3_"), F.col("thread_id")) == F.col("link_id"), "left")
+    joined = t.join(per_link, F.concat(F.lit(THREAD_LINK_PREFIX), F.col("thread_id")) == F.col("link_id"), "left")
     return joined.select(
         "thread_id", "reported", F.coalesce(F.col("actual"), F.lit(0)).cast("long").alias("actual")
     )
