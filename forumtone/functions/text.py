@@ -168,3 +168,22 @@ def with_terms(df: DataFrame, text: str = "body", out: str = "terms") -> DataFra
 def clean_text(toks: Column | str) -> Column:
     """Tokens rejoined by single spaces, stop marks included."""
     return F.array_join(_col(toks), " ")
+
+
+def explode_terms(df: DataFrame, terms_col: str, *keep: str, distinct: bool = False,
+                  position: str | None = None, out: str = "term") -> DataFrame:
+    """One row per term of ``terms_col`` with the columns ``keep``; rows
+    with no terms give none. ``distinct`` counts each term once per row;
+    ``position`` names a 0-based position column.
+
+    The outer explode is used and its NULL row for an empty list dropped
+    afterwards. With the plain explode the optimizer infers a non-empty
+    filter on the list and pushes it below the projection that builds the
+    list, so the whole text chain would be evaluated twice per row.
+    """
+    terms_list = F.array_distinct(F.col(terms_col)) if distinct else F.col(terms_col)
+    if position is None:
+        exploded = df.select(*keep, F.explode_outer(terms_list).alias(out))
+    else:
+        exploded = df.select(*keep, F.posexplode_outer(terms_list).alias(position, out))
+    return exploded.where(F.col(out).isNotNull())

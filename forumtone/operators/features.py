@@ -30,7 +30,7 @@ def term_frequencies(comments: DataFrame, key: str = "id", body: str = "body") -
     so the only exchange is the one on the term.
     """
     with_terms = text.with_terms(comments.select(key, body), body, "terms")
-    exploded = with_terms.select(key, F.explode("terms").alias("term"))
+    exploded = text.explode_terms(with_terms, "terms", key)
     per_row = exploded.groupBy(key, "term").agg(F.count(F.lit(1)).alias("n"))
     return per_row.groupBy("term").agg(
         F.count(F.lit(1)).alias("doc_freq"), F.sum("n").alias("term_freq")
@@ -40,7 +40,7 @@ def term_frequencies(comments: DataFrame, key: str = "id", body: str = "body") -
 def document_frequencies(rows: DataFrame, terms_col: str = "terms") -> DataFrame:
     """Per term, the number of rows whose term list contains it."""
     return (
-        rows.select(F.explode(F.array_distinct(terms_col)).alias("term"))
+        text.explode_terms(rows, terms_col, distinct=True)
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("doc_freq"))
     )
@@ -99,7 +99,7 @@ def binary_features_long(
 
     The vocabulary is capped at ``MAX_VOCABULARY`` rows, so it is broadcast.
     """
-    exploded = rows.select(key, F.explode(F.array_distinct(terms_col)).alias("term"))
+    exploded = text.explode_terms(rows, terms_col, key, distinct=True)
     v = F.broadcast(vocabulary.select("term", "term_index"))
     return exploded.join(v, "term", "inner").select(
         key, "term_index", "term", F.lit(1.0).alias("value")

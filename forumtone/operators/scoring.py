@@ -81,7 +81,7 @@ def weighted_sums(
     if terms_col is None:
         comments = text.with_terms(comments.select(key, body), body, "_terms")
         terms_col = "_terms"
-    exploded = comments.select(key, F.explode(F.array_distinct(terms_col)).alias("term"))
+    exploded = text.explode_terms(comments, terms_col, key, distinct=True)
     w = weights.select("term", *[h.weight_column for h in heads])
     matched = exploded.join(bounded_broadcast(w, MAX_BROADCAST_TERMS), "term", "inner")
     return matched.groupBy(key).agg(

@@ -85,7 +85,7 @@ def corpus_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_terms_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per term occurrence with its 0-based position."""
     t = corpus_terms(spark, tables_dir)
-    return t.select("id", F.posexplode("terms").alias("pos", "term")).select(
+    return text.explode_terms(t, "terms", "id", position="pos").select(
         "id", F.col("pos").cast("int").alias("pos"), "term"
     )
 

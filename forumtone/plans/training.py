@@ -276,7 +276,7 @@ def project_training_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("k"), F.first("terms").alias("terms")
     )
-    exploded = groups.select(*keys, "k", F.explode(F.array_distinct("terms")).alias("term"))
+    exploded = text.explode_terms(groups, "terms", *keys, "k", distinct=True)
     present = exploded.join(vocab, "term", "left_semi")
     empty = groups.join(present.select(*keys).distinct(), keys, "left_anti").select(
         *keys, "k", F.lit(None).cast("string").alias("term")
