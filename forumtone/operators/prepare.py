@@ -146,6 +146,15 @@ def unit_hash(salt: str, key: Column) -> Column:
 # Salts that keep the sample, the per-head splits and the folds independent.
 SAMPLE_SALT = "sample"
 
+# How the sample, the splits and the folds are drawn: HASHED by a salted
+# hash of the comment id, so every run draws the same rows; UNSEEDED by
+# Spark's own random draws with a fresh seed, as each run of the original
+# job drew them.
+HASHED = "hashed"
+UNSEEDED = "unseeded"
+# Share of joined comments the original job scored.
+ORIGINAL_SAMPLE_FRACTION = 0.05
+
 
 def split_salt(head: str) -> str:
     return f"split:{head}"
@@ -155,13 +164,18 @@ def fold_salt(head: str) -> str:
     return f"fold:{head}"
 
 
-def sample_comments(comments: DataFrame, fraction: float = 0.05, key: str = "id") -> DataFrame:
+def sample_comments(comments: DataFrame, fraction: float = ORIGINAL_SAMPLE_FRACTION, key: str = "id",
+                    draws: str = HASHED) -> DataFrame:
     """Bernoulli sample by id: every row of an id is kept or dropped together.
 
-    A larger fraction keeps a superset; 1.0 keeps all rows, 0.0 none.
+    A larger fraction keeps a superset; 1.0 keeps all rows, 0.0 none. With
+    ``draws=UNSEEDED`` each row is drawn by Spark's row sampler under a
+    fresh seed instead, so reruns keep different rows.
     """
     if fraction >= 1.0:
         return comments
+    if draws == UNSEEDED:
+        return comments.sample(withReplacement=False, fraction=float(fraction))
     return comments.where(unit_hash(SAMPLE_SALT, F.col(key)) < F.lit(float(fraction)))
 
 

@@ -12,6 +12,7 @@ distributed prefix sum over the distinct scores, never by gathering rows.
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -107,9 +108,12 @@ class HeadFit:
     train_rows: int
     test_rows: int
     test_auc: float | None
+    mean_fold_auc: float | None = None
 
     @property
     def cv_auc(self) -> float | None:
+        if self.mean_fold_auc is not None:
+            return self.mean_fold_auc
         vals = [a for a in self.fold_auc if a is not None]
         return sum(vals) / len(vals) if vals else None
 
@@ -126,18 +130,40 @@ def head_training_set(featurised: DataFrame, head: str) -> DataFrame:
     )
 
 
-def fit_head(featurised: DataFrame, head: str) -> HeadFit:
+def _cross_validator(head: str, **kw) -> CrossValidator:
+    lr = logistic(THRESHOLDS[head])
+    grid = ParamGridBuilder().addGrid(lr.regParam, [REG_PARAM]).build()
+    return CrossValidator(
+        estimator=lr, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(),
+        numFolds=NUM_FOLDS, **kw,
+    )
+
+
+def fit_head_unseeded(featurised: DataFrame, head: str) -> HeadFit:
+    """As ``fit_head`` with Spark's own random draws: a 50/50
+    ``randomSplit`` and cross-validation folds under fresh seeds. The folds
+    are not kept, so the mean fold AUC is MLlib's (binned) average."""
+    target = "pos_label" if head == "pos" else "neg_label"
+    rows = featurised.select("id", F.col(target).cast("double").alias("label"), "features")
+    train, test = rows.randomSplit([0.5, 0.5], seed=random.randrange(1 << 31))
+    cv = _cross_validator(head, seed=random.randrange(1 << 31))
+    model = cv.fit(train)
+    tested = model.bestModel.transform(test).select(positive_probability().alias("score"), "label")
+    return HeadFit(
+        head, model, [], train.count(), test.count(), auc_value(tested),
+        float(model.avgMetrics[0]),
+    )
+
+
+def fit_head(featurised: DataFrame, head: str, draws: str = prepare.HASHED) -> HeadFit:
     """Cross-validates and refits one head on its training half; scores the
     sub-models on their validation folds and the refit on the test half."""
+    if draws == prepare.UNSEEDED:
+        return fit_head_unseeded(featurised, head)
     rows = head_training_set(featurised, head)
     train = rows.where(F.col("half") == "train")
     test = rows.where(F.col("half") == "test")
-    lr = logistic(THRESHOLDS[head])
-    grid = ParamGridBuilder().addGrid(lr.regParam, [REG_PARAM]).build()
-    cv = CrossValidator(
-        estimator=lr, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(),
-        numFolds=NUM_FOLDS, foldCol="fold", collectSubModels=True,
-    )
+    cv = _cross_validator(head, foldCol="fold", collectSubModels=True)
     model = cv.fit(train)
     fold_auc = []
     for f in range(NUM_FOLDS):

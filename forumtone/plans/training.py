@@ -98,7 +98,8 @@ def featurise(rows: DataFrame, vectorizer: CountVectorizerModel,
 
 def write_head(spark: SparkSession, head: str, labelled: storage.Commit,
                vocabulary: storage.Commit, out_dir: str,
-               on_stage: StageHook | None = None) -> storage.Commit:
+               on_stage: StageHook | None = None,
+               draws: str = prepare.HASHED) -> storage.Commit:
     """Cross-validates, refits and saves one head with its figures."""
 
     def build(path: str) -> None:
@@ -107,7 +108,7 @@ def write_head(spark: SparkSession, head: str, labelled: storage.Commit,
             StorageLevel.MEMORY_AND_DISK
         )
         try:
-            fit = training.fit_head(rows, head)
+            fit = training.fit_head(rows, head, draws)
         finally:
             rows.unpersist()
         fit.model.write().overwrite().save(os.path.join(path, "model"))
@@ -122,7 +123,7 @@ def write_head(spark: SparkSession, head: str, labelled: storage.Commit,
 
     done, _ = storage.materialize_once(
         spark, os.path.join(out_dir, _model_stage(head)), build,
-        {"labelled": labelled.token, "vocabulary": vocabulary.token},
+        {"labelled": labelled.token, "vocabulary": vocabulary.token, "draws": draws},
     )
     _notify(on_stage, _model_stage(head), done)
     return done
@@ -139,13 +140,15 @@ def head_figures(spark: SparkSession, done: storage.Commit) -> DataFrame:
 # -- the training job ------------------------------------------------------
 
 def train_models(spark: SparkSession, comment_dump: DataFrame, labels: DataFrame,
-                 out_dir: str, on_stage: StageHook | None = None) -> dict[str, storage.Commit]:
+                 out_dir: str, on_stage: StageHook | None = None,
+                 draws: str = prepare.HASHED) -> dict[str, storage.Commit]:
     """Runs every training stage; returns the commits by stage name."""
     labelled = write_labelled(spark, comment_dump, labels, out_dir, on_stage)
     vocabulary = write_vocabulary(spark, labelled, out_dir, on_stage)
     out = {LABELLED_STAGE: labelled, VOCABULARY_STAGE: vocabulary}
     for head in training.HEADS:
-        out[_model_stage(head)] = write_head(spark, head, labelled, vocabulary, out_dir, on_stage)
+        out[_model_stage(head)] = write_head(spark, head, labelled, vocabulary, out_dir, on_stage,
+                                             draws)
     return out
 
 
@@ -177,11 +180,12 @@ def score_with_heads(comments: DataFrame, vectorizer: CountVectorizerModel,
 
 def scored_with_trained(comment_dump: DataFrame, thread_dump: DataFrame,
                         vectorizer: CountVectorizerModel,
-                        heads: dict[str, CrossValidatorModel], fraction: float = 1.0) -> DataFrame:
+                        heads: dict[str, CrossValidatorModel], fraction: float = 1.0,
+                        draws: str = prepare.HASHED) -> DataFrame:
     c = versions.current_comments(comment_dump).select(
         "id", "body", "created_utc", "author_flair_text", "link_id", "score"
     )
-    c = prepare.scorable(prepare.sample_comments(c, fraction))
+    c = prepare.scorable(prepare.sample_comments(c, fraction, draws=draws))
     c = score_with_heads(c, vectorizer, heads)
     joined = prepare.join_comment_thread(c, versions.current_threads(thread_dump))
     return scoring_plan.project_scored(joined)
@@ -190,7 +194,8 @@ def scored_with_trained(comment_dump: DataFrame, thread_dump: DataFrame,
 def run_trained_scoring(spark: SparkSession, comment_dump: DataFrame, thread_dump: DataFrame,
                         commits: dict[str, storage.Commit], out_dir: str,
                         fraction: float = 1.0,
-                        on_stage: StageHook | None = None) -> storage.Commit:
+                        on_stage: StageHook | None = None,
+                        draws: str = prepare.HASHED) -> storage.Commit:
     """Scores with the saved vocabulary and heads, loaded from their paths."""
     vocabulary = commits[VOCABULARY_STAGE]
     models = {h: commits[_model_stage(h)] for h in training.HEADS}
@@ -198,9 +203,9 @@ def run_trained_scoring(spark: SparkSession, comment_dump: DataFrame, thread_dum
     def scored() -> DataFrame:
         vectorizer = load_vectorizer(vocabulary)
         heads = {h: load_head(c) for h, c in models.items()}
-        return scored_with_trained(comment_dump, thread_dump, vectorizer, heads, fraction)
+        return scored_with_trained(comment_dump, thread_dump, vectorizer, heads, fraction, draws)
 
-    inputs = {"vocabulary": vocabulary.token, "fraction": repr(float(fraction))}
+    inputs = {"vocabulary": vocabulary.token, "fraction": repr(float(fraction)), "draws": draws}
     inputs.update({f"model_{h}": c.token for h, c in models.items()})
     done, _ = scoring_plan.write_scored_stage(spark, scored, out_dir, inputs, on_stage)
     return done
@@ -208,10 +213,13 @@ def run_trained_scoring(spark: SparkSession, comment_dump: DataFrame, thread_dum
 
 def run_end_to_end(spark: SparkSession, comment_dump: DataFrame, thread_dump: DataFrame,
                    labels: DataFrame, out_dir: str,
-                   on_stage: StageHook | None = None) -> DataFrame:
-    """Train, score every joined comment with the trained heads, report."""
-    commits = train_models(spark, comment_dump, labels, out_dir, on_stage)
-    scored = run_trained_scoring(spark, comment_dump, thread_dump, commits, out_dir, 1.0, on_stage)
+                   on_stage: StageHook | None = None, fraction: float = 1.0,
+                   draws: str = prepare.HASHED) -> DataFrame:
+    """Train, score a ``fraction`` of the joined comments (all by default)
+    with the trained heads, report."""
+    commits = train_models(spark, comment_dump, labels, out_dir, on_stage, draws)
+    scored = run_trained_scoring(spark, comment_dump, thread_dump, commits, out_dir, fraction,
+                                 on_stage, draws)
     reporting.write_reports(spark, scored, out_dir, on_stage)
     return reporting.report_rows(spark, scored)
 
@@ -354,6 +362,18 @@ def sentiment_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
                           tables.comment_labels(spark, tables_dir), out)
 
 
+def reference_unseeded_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original job as it ran: heads trained on an unseeded 50/50 split
+    with unseeded 2-fold cross-validation, then an unseeded 5% Bernoulli
+    sample of the joined comments scored and reported. Each run draws anew,
+    so its shares vary from run to run around those of the whole corpus."""
+    out = storage.fresh_dir(spark, "original-run")
+    return run_end_to_end(spark, tables.comment_dump(spark, tables_dir),
+                          tables.thread_dump(spark, tables_dir),
+                          tables.comment_labels(spark, tables_dir), out,
+                          fraction=prepare.ORIGINAL_SAMPLE_FRACTION, draws=prepare.UNSEEDED)
+
+
 def evaluate_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact AUC of each stand-in head over the labelled rows."""
     from forumtone.operators import scoring
