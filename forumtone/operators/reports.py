@@ -113,3 +113,33 @@ def long_form(reports: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Cells of the two-head cross tabulation, in report order.
+OVERLAP_CELLS = ("both", "pos_only", "neg_only", "neither")
+
+
+def head_overlap(scored: DataFrame) -> DataFrame:
+    """(cell, comments, percent) for the four combinations of the two
+    predictions; every cell is listed, 0 when empty, and percent is NULL
+    when there are no scored comments."""
+    pos, neg = F.col("pos") == 1.0, F.col("neg") == 1.0
+    flags = {
+        "both": pos & neg,
+        "pos_only": pos & ~neg,
+        "neg_only": ~pos & neg,
+        "neither": ~pos & ~neg,
+    }
+    counts = scored.agg(
+        F.count(F.lit(1)).alias("_total"),
+        *[F.count(F.when(flags[c], 1)).alias(c) for c in OVERLAP_CELLS],
+    )
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("cell"), F.col(c).cast("long").alias("comments"))
+        for c in OVERLAP_CELLS
+    ])).alias("x")
+    return counts.select("_total", cells).select(
+        "x.cell", "x.comments",
+        F.when(F.col("_total") > 0, F.lit(100.0) * F.col("x.comments") / F.col("_total"))
+        .alias("percent"),
+    )

@@ -255,6 +255,21 @@ def share_by_author(spark: SparkSession, tables_dir: str, min_comments: int = 20
     return agg.where(F.col("comments") >= min_comments)
 
 
+def share_by_controversiality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares per controversiality flag of the comment, to see whether
+    comments marked controversial lean more negative."""
+    s = _scored_with(spark, tables_dir, "controversiality")
+    return s.groupBy("controversiality").agg(F.count(F.lit(1)).alias("comments"), *reports.shares())
+
+
+def head_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the two independent heads combine: scored comments flagged by
+    both heads, by one only, or by neither, with their share of all scored
+    comments. It explains why the positive and negative shares need not sum
+    to 100."""
+    return reports.head_overlap(_scored(spark, tables_dir))
+
+
 def sentiment_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores, writes the five CSV reports and returns them in long form."""
     out = storage.fresh_dir(spark, "reports")

@@ -74,3 +74,25 @@ def test_long_form_and_numbering(spark):
         ("comment_score", "3"), ("story_score", "10"), ("story_score", "20")}
     numbered = reports.numbered(reports.share_by_flair(s), "place").collect()
     assert [(r.position, r.place) for r in numbered] == [(1, None), (2, "Ohio"), (3, "Texas")]
+
+
+def test_head_overlap_cells(spark):
+    cells = {r.cell: (r.comments, r.percent) for r in reports.head_overlap(_scored(spark)).collect()}
+    assert cells == {"both": (2, 50.0), "pos_only": (1, 25.0), "neg_only": (0, 0.0),
+                     "neither": (1, 25.0)}
+    empty = {r.cell: (r.comments, r.percent)
+             for r in reports.head_overlap(_scored(spark, [])).collect()}
+    assert empty == {c: (0, None) for c in reports.OVERLAP_CELLS}
+
+
+def test_head_overlap_and_controversiality_on_tables(spark, sf001):
+    from forumtone.plans import queries
+
+    scored = queries.score_comments_weighted(spark, sf001).collect()
+    n = len(scored)
+    both = sum(1 for r in scored if r.pos == 1.0 and r.neg == 1.0)
+    got = {r.cell: r.comments for r in queries.head_overlap(spark, sf001).collect()}
+    assert sum(got.values()) == n and got["both"] == both
+    by_flag = {r.controversiality: r.comments
+               for r in queries.share_by_controversiality(spark, sf001).collect()}
+    assert sum(by_flag.values()) == n
