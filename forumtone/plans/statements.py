@@ -28,6 +28,8 @@ STATED_QUERIES = (
     "label_conflicts",
     "thread_comment_counts",
     "validate_comment_dump",
+    "sample_comments",
+    "split_train_test",
 )
 
 

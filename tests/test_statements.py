@@ -24,6 +24,8 @@ SPARK_QUERIES = {
     "label_conflicts": quality.label_conflicts,
     "thread_comment_counts": quality.thread_comment_counts,
     "validate_comment_dump": quality.validate_comment_dump,
+    "sample_comments": queries.sample_comments,
+    "split_train_test": queries.split_train_test,
 }
 
 TABLES = ("comment_dump", "thread_dump", "comment_labels")
