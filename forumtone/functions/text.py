@@ -67,15 +67,27 @@ def spaces_for_breaks(text: Column | str) -> Column:
     return F.translate(_col(text), "\n\t", "  ")
 
 
+def _holds_suffix(t: Column) -> Column:
+    """True when the text contains one of the address suffixes; without one
+    neither address pattern can match."""
+    found = t.contains(URL_SUFFIXES[0])
+    for suffix in URL_SUFFIXES[1:]:
+        found = found | t.contains(suffix)
+    return found
+
+
 def strip_links(text: Column | str) -> Column:
     """Replace Markdown links by their anchor text, then delete bare addresses.
 
-    Text without '](' cannot hold a link, so the link pattern only runs on
-    the few bodies that have one.
+    Both patterns need an address suffix, and a link also needs '](', so the
+    regular expressions only run on the bodies that pass these plain
+    substring tests; the result is the same as running them on every body.
     """
     t = _col(text)
     anchored = F.when(t.contains("]("), F.regexp_replace(t, MARKDOWN_LINK_PATTERN, "$1")).otherwise(t)
-    return F.regexp_replace(anchored, BARE_URL_PATTERN, "")
+    return F.when(_holds_suffix(anchored), F.regexp_replace(anchored, BARE_URL_PATTERN, "")).otherwise(
+        anchored
+    )
 
 
 def printable_ascii(text: Column | str) -> Column:
