@@ -362,7 +362,7 @@ def sentiment_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
                           tables.comment_labels(spark, tables_dir), out)
 
 
-def reference_unseeded_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def original_unseeded_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The original job as it ran: heads trained on an unseeded 50/50 split
     with unseeded 2-fold cross-validation, then an unseeded 5% Bernoulli
     sample of the joined comments scored and reported. Each run draws anew,
