@@ -43,6 +43,18 @@ def utc_date(epoch_seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).cast("int"))
 
 
+def utc_hour(epoch_seconds: Column) -> Column:
+    """Hour of the day (0-23) in UTC of epoch seconds, also before 1970."""
+    return F.floor(F.pmod(epoch_seconds, F.lit(86400)) / F.lit(3600)).cast("int")
+
+
+def share_by_hour(scored: DataFrame) -> DataFrame:
+    """(hour, comments, shares) per UTC hour of day that has comments."""
+    return scored.groupBy(utc_hour(F.col("created_utc")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("comments"), *shares()
+    )
+
+
 def local_date(epoch_seconds: Column, zone: str = "UTC") -> Column:
     """Calendar date of epoch seconds in an IANA zone, daylight saving
     included, independent of the session zone."""

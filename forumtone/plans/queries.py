@@ -262,6 +262,12 @@ def share_by_controversiality(spark: SparkSession, tables_dir: str) -> DataFrame
     return s.groupBy("controversiality").agg(F.count(F.lit(1)).alias("comments"), *reports.shares())
 
 
+def share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares per UTC hour of day, to see when positive and negative
+    comments are posted."""
+    return reports.share_by_hour(_scored(spark, tables_dir))
+
+
 def head_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the two independent heads combine: scored comments flagged by
     both heads, by one only, or by neither, with their share of all scored

@@ -96,3 +96,11 @@ def test_head_overlap_and_controversiality_on_tables(spark, sf001):
     by_flag = {r.controversiality: r.comments
                for r in queries.share_by_controversiality(spark, sf001).collect()}
     assert sum(by_flag.values()) == n
+
+
+def test_share_by_hour(spark):
+    got = {r.hour: (r.comments, round(r.percent_pos, 9), round(r.percent_neg, 9))
+           for r in reports.share_by_hour(_scored(spark)).collect()}
+    assert got == {0: (3, round(200 / 3, 9), round(100 / 3, 9)), 23: (1, 100.0, 100.0)}
+    before_1970 = [("x", "b", -1, None, "t", 1, 1, 1.0, False, 0.0)]
+    assert reports.share_by_hour(_scored(spark, before_1970)).first().hour == 23
