@@ -30,6 +30,12 @@ WHITE_SPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 _NON_SPACE = f"[^{WHITE_SPACE_CLASS}]"
+# The same white space as single characters, for trimming.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Domain suffixes that mark a piece of text as a web address (case-sensitive).
 URL_SUFFIXES = (".com", ".edu", ".gov", ".org", ".net", ".us")
