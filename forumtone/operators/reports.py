@@ -155,3 +155,14 @@ def head_overlap(scored: DataFrame) -> DataFrame:
         F.when(F.col("_total") > 0, F.lit(100.0) * F.col("x.comments") / F.col("_total"))
         .alias("percent"),
     )
+
+
+def head_agreement_by_day(scored: DataFrame) -> DataFrame:
+    """Per UTC date with scored comments: how many were flagged by both
+    heads, by the positive or negative head only, or by neither."""
+    pos, neg = F.col("pos") == 1.0, F.col("neg") == 1.0
+    cells = {"both": pos & neg, "pos_only": pos & ~neg, "neg_only": ~pos & neg,
+             "neither": ~pos & ~neg}
+    return scored.groupBy(utc_date(F.col("created_utc")).alias("date")).agg(
+        *[F.count(F.when(cells[c], 1)).alias(c) for c in OVERLAP_CELLS]
+    )

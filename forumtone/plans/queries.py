@@ -276,6 +276,32 @@ def head_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.head_overlap(_scored(spark, tables_dir))
 
 
+def head_agreement_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four combinations of the two heads per day, to follow how often
+    the heads agree or disagree over the period."""
+    return reports.head_agreement_by_day(_scored(spark, tables_dir))
+
+
+def label_coverage_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC date of current comments: all comments, those with at least
+    one label row, and the label rows they carry, to see whether the
+    training labels cover the whole period.
+
+    Label rows are counted per id before the join, so the join adds at most
+    one small row per comment, and the daily counts combine map side.
+    """
+    current = _current(spark, tables_dir).select("id", "created_utc")
+    per_id = tables.comment_labels(spark, tables_dir).groupBy("Input_id").agg(
+        F.count(F.lit(1)).alias("_label_rows")
+    )
+    joined = current.join(per_id, current["id"] == per_id["Input_id"], "left")
+    return joined.groupBy(reports.utc_date(F.col("created_utc")).alias("date")).agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count("_label_rows").alias("labelled"),
+        F.coalesce(F.sum("_label_rows"), F.lit(0)).cast("long").alias("label_rows"),
+    )
+
+
 def sentiment_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores, writes the five CSV reports and returns them in long form."""
     out = storage.fresh_dir(spark, "reports")

@@ -81,3 +81,34 @@ def test_daily_shares_match_plain_python(spark, data_root):
     for day, (n, pos, neg) in per_day.items():
         assert got[day][0] == pytest.approx(100.0 * pos / n, abs=1e-9)
         assert got[day][1] == pytest.approx(100.0 * neg / n, abs=1e-9)
+
+
+def test_head_agreement_by_day_matches_plain_python(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+    want = {}
+    for r in _plain_scored(spark, tables_dir).values():
+        day = dt.datetime.fromtimestamp(r[2], dt.timezone.utc).date()
+        cell = {(1.0, 1.0): 0, (1.0, 0.0): 1, (0.0, 1.0): 2, (0.0, 0.0): 3}[(r[7], r[9])]
+        counts = want.setdefault(day, [0, 0, 0, 0])
+        counts[cell] += 1
+    got = {r.date: [r.both, r.pos_only, r.neg_only, r.neither]
+           for r in queries.head_agreement_by_day(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_label_coverage_by_day_matches_plain_python(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+    comments = _current([r.asDict() for r in tables.comment_dump(spark, tables_dir).collect()],
+                        COMMENT_ORDER)
+    label_rows = {}
+    for r in tables.comment_labels(spark, tables_dir).collect():
+        label_rows[r.Input_id] = label_rows.get(r.Input_id, 0) + 1
+    want = {}
+    for c in comments.values():
+        day = dt.datetime.fromtimestamp(c["created_utc"], dt.timezone.utc).date()
+        n, labelled, rows = want.get(day, (0, 0, 0))
+        k = label_rows.get(c["id"], 0)
+        want[day] = (n + 1, labelled + (k > 0), rows + k)
+    got = {r.date: (r.comments, r.labelled, r.label_rows)
+           for r in queries.label_coverage_by_day(spark, tables_dir).collect()}
+    assert got == want
