@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from forumtone.functions import text
-from forumtone.operators import features, prepare, training, versions
+from forumtone.operators import features, prepare, reports, training, versions
 from forumtone.plans import reporting, scoring as scoring_plan
 from forumtone.sources import storage, tables
 
@@ -374,6 +374,44 @@ def original_unseeded_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                           fraction=prepare.ORIGINAL_SAMPLE_FRACTION, draws=prepare.UNSEEDED)
 
 
+def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily shares of the freshly trained heads beside those of the
+    weight-table heads, over the same joined and filtered comments, to watch
+    how far a retrained model moves the reports.
+
+    Both scorings are stacked with a tag and summed in one aggregation by
+    day, so the two scored tables are never joined to each other.
+    """
+    comment_dump, labels = _inputs(spark, tables_dir)
+    thread_dump = tables.thread_dump(spark, tables_dir)
+    out = storage.fresh_dir(spark, "drift")
+    commits = train_models(spark, comment_dump, labels, out)
+    vectorizer = load_vectorizer(commits[VOCABULARY_STAGE])
+    heads = {h: load_head(commits[_model_stage(h)]) for h in training.HEADS}
+    trained = scored_with_trained(comment_dump, thread_dump, vectorizer, heads)
+    weighted = scoring_plan.scored_from_tables(
+        comment_dump, thread_dump, tables.term_weights(spark, tables_dir),
+        tables.model_heads(spark, tables_dir),
+    )
+    cols = ["created_utc", "pos", "neg"]
+    stacked = trained.select(F.lit(True).alias("_trained"), *cols).unionByName(
+        weighted.select(F.lit(False).alias("_trained"), *cols)
+    )
+    t = F.col("_trained")
+
+    def share(flag: bool, col: str) -> F.Column:
+        picked = t if flag else ~t
+        return F.lit(100.0) * F.sum(F.when(picked, F.col(col))) / F.count(F.when(picked, 1))
+
+    return stacked.groupBy(reports.utc_date(F.col("created_utc")).alias("date")).agg(
+        F.count(F.when(t, 1)).alias("comments"),
+        share(True, "pos").alias("trained_pos"),
+        share(True, "neg").alias("trained_neg"),
+        share(False, "pos").alias("weighted_pos"),
+        share(False, "neg").alias("weighted_neg"),
+    )
+
+
 def evaluate_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact AUC of each stand-in head over the labelled rows."""
     from forumtone.operators import scoring

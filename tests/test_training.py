@@ -70,3 +70,22 @@ def test_unseeded_fit_splits_every_row(spark):
     assert fit.train_rows + fit.test_rows == 200
     assert 0.9 < fit.cv_auc <= 1.0
     assert fit.test_auc > 0.9
+
+
+def test_score_drift_weighted_side_equals_daily_shares(spark, sf001):
+    from forumtone.plans import queries
+    from forumtone.plans import training as training_plan
+    from forumtone.operators import reports
+
+    drift = {r.date: r for r in training_plan.score_drift(spark, sf001).collect()}
+    scored = queries.score_comments_weighted(spark, sf001)
+    daily = scored.groupBy(reports.utc_date(F.col("created_utc")).alias("date")).agg(
+        F.count(F.lit(1)).alias("n"), *reports.shares()
+    ).collect()
+    assert drift.keys() == {r.date for r in daily}
+    for r in daily:
+        d = drift[r.date]
+        assert d.comments == r.n
+        assert abs(d.weighted_pos - r.percent_pos) < 1e-9
+        assert abs(d.weighted_neg - r.percent_neg) < 1e-9
+        assert 0.0 <= d.trained_pos <= 100.0 and 0.0 <= d.trained_neg <= 100.0
