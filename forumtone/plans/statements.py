@@ -30,6 +30,7 @@ STATED_QUERIES = (
     "validate_comment_dump",
     "sample_comments",
     "split_train_test",
+    "label_coverage_by_day",
 )
 
 

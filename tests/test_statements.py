@@ -26,6 +26,7 @@ SPARK_QUERIES = {
     "validate_comment_dump": quality.validate_comment_dump,
     "sample_comments": queries.sample_comments,
     "split_train_test": queries.split_train_test,
+    "label_coverage_by_day": queries.label_coverage_by_day,
 }
 
 TABLES = ("comment_dump", "thread_dump", "comment_labels")
