@@ -104,3 +104,21 @@ def test_share_by_hour(spark):
     assert got == {0: (3, round(200 / 3, 9), round(100 / 3, 9)), 23: (1, 100.0, 100.0)}
     before_1970 = [("x", "b", -1, None, "t", 1, 1, 1.0, False, 0.0)]
     assert reports.share_by_hour(_scored(spark, before_1970)).first().hour == 23
+
+
+def test_local_date_around_daylight_saving_matches_zoneinfo(spark):
+    from zoneinfo import ZoneInfo
+
+    from pyspark.sql import functions as F
+
+    zone = "America/New_York"
+    start = int(dt.datetime(2024, 3, 9, 23, 0, tzinfo=ZoneInfo(zone)).timestamp())
+    # every 30 minutes across the spring change, plus the seconds around each midnight
+    epochs = [start + 1800 * i for i in range(120)]
+    for day in (9, 10, 11):
+        m = int(dt.datetime(2024, 3, day, tzinfo=ZoneInfo(zone)).timestamp())
+        epochs += [m - 1, m, m + 1]
+    df = spark.createDataFrame([(e,) for e in epochs], "t long")
+    got = {r.t: r.d for r in df.select("t", reports.local_date(F.col("t"), zone).alias("d")).collect()}
+    for e in epochs:
+        assert got[e] == dt.datetime.fromtimestamp(e, ZoneInfo(zone)).date(), e
