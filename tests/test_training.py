@@ -89,3 +89,29 @@ def test_score_drift_weighted_side_equals_daily_shares(spark, sf001):
         assert abs(d.weighted_pos - r.percent_pos) < 1e-9
         assert abs(d.weighted_neg - r.percent_neg) < 1e-9
         assert 0.0 <= d.trained_pos <= 100.0 and 0.0 <= d.trained_neg <= 100.0
+
+
+def test_saved_heads_reload_with_same_predictions(spark, tmp_path):
+    from pyspark.ml.tuning import CrossValidatorModel
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(120):
+        label = rng.choice([1, -1, 0])
+        x = [1.0 if label == 1 else 0.0, 1.0 if label == -1 else 0.0, float(rng.randint(0, 1))]
+        rows.append((str(i), int(label == 1), int(label == -1), Vectors.dense(x)))
+    df = spark.createDataFrame(rows, ["id", "pos_label", "neg_label", "features"])
+    path = str(tmp_path / "model")
+    for head in ("neg", "pos"):
+        # the second save overwrites the first head's model at the same path
+        fit = training.fit_head(df, head)
+        fit.model.write().overwrite().save(path)
+        loaded = CrossValidatorModel.load(path)
+        assert loaded.bestModel.getThreshold() == training.THRESHOLDS[head]
+
+        def scored(model):
+            out = model.bestModel.transform(df).select(
+                "id", training.positive_probability().alias("p"), "prediction")
+            return sorted(tuple(r) for r in out.collect())
+
+        assert scored(loaded) == scored(fit.model)
