@@ -269,8 +269,10 @@ def _score_documents(shared):
                     if entry is not None:
                         known += entry[0]
                         base += entry[1]
-                        p = (1 - own) * entry[2]
-                        score += log10(p + own * before / at if before else p)
+                        if before:
+                            score += log10((1 - own) * 10 ** entry[2] + own * before / at)
+                        else:
+                            score += log10(1 - own) + entry[2]
                     else:
                         score += log10(own * before / at if before else 1 - own)
                 docs.append(doc)
@@ -329,7 +331,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, learn: Column, order:
         "ppm-scored-words",
     )
     common = spark.sparkContext.broadcast({
-        bytes(r.word): (r.known, r.base, 10 ** r.score)
+        bytes(r.word): (r.known, r.base, r.score)
         for r in scored.where("common").toLocalIterator()})
     parts = texts.select("doc_id", "text").mapInArrow(
         _score_documents(common),

@@ -32,7 +32,7 @@ SAMPLE = 12_000
 #: Words that the models may use, in how many texts each must occur, and the
 #: penalty on squared weights.
 TERMS, LEAST_TEXTS, PENALTY, FOLDS = 200, 5, 0.1, 5
-#: A text is toxic from this probability on.
+#: A text is toxic above this probability.
 CUT_OFF = 0.5
 
 find_words = re.compile(r"[^\W\d_]+").findall
@@ -100,7 +100,8 @@ def fit_chain(words: list[set[str]], groups: list[int], kinds: dict[str, np.ndar
     gain[table[:, 0] < LEAST_TEXTS] = 0
     best = [i for i in np.argsort(-gain, kind="stable")[:TERMS] if gain[i] > 0]
     chain = Chain({terms[i]: k for k, i in enumerate(best)}, list(kinds), [])
-    inputs = np.array([[t in w for t in chain.terms] for w in words], np.float32).reshape(len(words), -1)
+    inputs = np.array([[t in w for t in chain.terms] for w in words], np.float32).reshape(
+        len(words), len(best))
     fold = np.array([g % FOLDS for g in groups])
     for target in targets.T.astype(float):
         chain.weights.append(_fit(inputs, target, counts))
@@ -129,7 +130,8 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain:
     """Fit the chain to at most ``sample`` labelled texts, drawn by a hash of
-    doc_id. Rows without an id or a 0/1 label are left out."""
+    doc_id. Rows without an id or a 0/1 label are left out. Without any
+    labelled text the chain finds nothing toxic."""
     drawn = (
         labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample)
@@ -163,7 +165,7 @@ def predict(docs: DataFrame, chain: Chain, keep: bool = False) -> DataFrame:
             p = chain.predict(chain.features(batch.column(at).to_pylist()))
             columns = [batch.column(source_names.index(c)) for c in kept]
             yield pa.RecordBatch.from_arrays(
-                [*columns, *(pa.array(c, pa.float64()) for c in p.T), pa.array(p[:, -1] >= CUT_OFF)],
+                [*columns, *(pa.array(c, pa.float64()) for c in p.T), pa.array(p[:, -1] > CUT_OFF)],
                 names=[*kept, *results])
 
     source_names = source.columns
