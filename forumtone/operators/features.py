@@ -68,9 +68,9 @@ def fit_vocabulary(
 def vocabulary_model(
     vocabulary: DataFrame, terms_col: str = "terms", features_col: str = "features"
 ) -> CountVectorizerModel:
-    """MLlib binary vectoriser over a fitted vocabulary table (bounded by
-    ``MAX_VOCABULARY``)."""
-    rows = vocabulary.orderBy("term_index").select("term").limit(MAX_VOCABULARY).collect()
+    """MLlib binary vectoriser over a fitted vocabulary table, whose size the
+    fit has bounded."""
+    rows = vocabulary.orderBy("term_index").select("term").collect()
     terms = [r["term"] for r in rows]
     if not terms:
         raise ValueError("empty vocabulary: no term reaches the minimum document frequency")

@@ -6,8 +6,7 @@ an intercept), chosen by 2-fold cross-validation over a one-point grid and
 refitted on the head's training half. Splits and folds are drawn by a
 salted hash of the comment id, so they repeat under any partitioning.
 
-The area under the ROC curve is computed exactly (ties count one half) as a
-distributed prefix sum over the distinct scores, never by gathering rows.
+The area under the ROC curve is exact (ties count one half), without binning.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumtone.operators import prepare
@@ -52,46 +51,25 @@ def exact_auc(scored: DataFrame, score: str = "score", label: str = "label",
     ``auc``, the probability that a random positive outscores a random
     negative, ties counting one half (NULL without positives or negatives).
 
-    Rows are first reduced to one row per group and distinct score. Those
-    are range partitioned by (group, score); each range adds the negatives
-    of all earlier ranges of its group (one row per range and group,
-    broadcast) to a running sum inside its own range, so no step holds more
-    than one range.
+    Groups are few (one per head); each is evaluated by MLlib over every
+    distinct score, without binning.
     """
-    keys = list(by)
-    per_score = scored.groupBy(*keys, F.col(score).alias("s")).agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("double").alias("p"),
-        F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("double").alias("n"),
-    )
-    ranged = per_score.repartitionByRange(*keys, "s").withColumn(
-        "bucket", F.spark_partition_id()
-    )
-    per_bucket = ranged.groupBy(*keys, "bucket").agg(F.sum("n").alias("bucket_n"))
-    earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    before = per_bucket.select(
-        *keys, "bucket",
-        F.coalesce(F.sum("bucket_n").over(earlier), F.lit(0.0)).alias("n_before_bucket"),
-    )
-    in_bucket = Window.partitionBy(*keys, "bucket").orderBy("s").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    with_prefix = ranged.withColumn(
-        "n_below_in_bucket", F.coalesce(F.sum("n").over(in_bucket), F.lit(0.0))
-    ).join(F.broadcast(before), [*keys, "bucket"], "inner")
-    wins = F.col("p") * (
-        F.col("n_before_bucket") + F.col("n_below_in_bucket") + F.lit(0.5) * F.col("n")
-    )
-    sums = [F.sum("p").alias("P"), F.sum("n").alias("N"), F.sum(wins).alias("W")]
-    totals = with_prefix.groupBy(*keys).agg(*sums) if keys else with_prefix.agg(*sums)
-    return totals.select(
-        *keys,
-        F.coalesce(F.col("P"), F.lit(0.0)).cast("long").alias("positives"),
-        F.coalesce(F.col("N"), F.lit(0.0)).cast("long").alias("negatives"),
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("W") / (F.col("P") * F.col("N")))
-        .alias("auc"),
-    )
+    spark = scored.sparkSession
+    positive = F.coalesce(F.col(label) == 1, F.lit(False))
+    rows = scored.select(*by, F.col(score).cast("double").alias("s"),
+                         positive.cast("double").alias("p")).persist()
+    counts = rows.groupBy(*by).agg(
+        F.count_if(F.col("p") == 1).alias("positives"), F.count_if(F.col("p") == 0).alias("negatives"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="p", numBins=0)
+    found = []
+    for group in counts.collect():
+        own = rows
+        for key in by:
+            own = own.where(F.col(key).eqNullSafe(F.lit(group[key])))
+        both = group["positives"] and group["negatives"]
+        found.append((*group, area.evaluate(own) if both else None))
+    rows.unpersist()
+    return spark.createDataFrame(found, counts.schema.add("auc", "double"))
 
 
 def auc_value(scored: DataFrame, score: str = "score", label: str = "label") -> float | None:

@@ -98,7 +98,9 @@ def write_report_csv(report: DataFrame, key: str | None, path: str) -> None:
     one = report.repartition(1)
     if key is not None:
         one = one.sortWithinPartitions(F.asc_nulls_first(key))
-    one.write.mode("errorifexists").option("header", True).csv(path)
+    # Keys that differ in outer spaces are different keys.
+    one.write.mode("errorifexists").csv(
+        path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_report_csv(spark: SparkSession, path: str, key: str | None) -> DataFrame:

@@ -39,3 +39,11 @@ def test_report_without_key(spark, tmp_path):
     assert len(parts) == 1
     with open(parts[0], encoding="utf-8") as f:
         assert f.read().splitlines() == ["percent_pos,percent_neg", "75.0,50.0"]
+
+
+def test_keys_keep_their_outer_spaces(spark, tmp_path):
+    keys = ["Bay", "Bay ", " Bay", "bay", None]
+    report = spark.createDataFrame([(k, 1.0, 2.0) for k in keys], "flair string, percent_pos double, percent_neg double")
+    path = str(tmp_path / "report")
+    files.write_report_csv(report, "flair", path)
+    assert {r.key for r in files.read_report_csv(spark, path, "flair").collect()} == set(keys)

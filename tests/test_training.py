@@ -30,6 +30,18 @@ def test_exact_auc_matches_pair_count(spark):
         assert got[grp]["negatives"] == sum(1 for _, l in rows if l != 1)
 
 
+def test_auc_over_many_distinct_scores(spark):
+    mixed = F.xxhash64("id") % 1000 / 1000.0
+    df = spark.range(0, 300_000, 1, 12).select(
+        (F.col("id") * 7919 % 300_007).cast("double").alias("score"),
+        (F.col("id") * 7919 % 300_007 / 300_007 + mixed > 0.5).cast("int").alias("label"))
+    ranked = sorted((r.score, r.label) for r in df.collect())
+    ones = [i for i, (_, label) in enumerate(ranked) if label]
+    wins = sum(i - k for k, i in enumerate(ones))
+    expected = wins / len(ones) / (len(ranked) - len(ones))
+    assert abs(training.auc_value(df) - expected) < 1e-9
+
+
 def test_auc_without_both_classes_is_null(spark):
     df = spark.createDataFrame([(0.1, 1), (0.7, 1)], "score double, label int")
     row = training.exact_auc(df).first()
