@@ -124,13 +124,15 @@ class Predictor:
             context = context[1:]
         return self._spread(context)
 
-    def score(self, word: bytes, beginnings: dict[bytes, Children]) -> float:
+    def score(self, word: bytes, beginnings: dict[int, Children]) -> float:
         """log10 probability of a word and the white space after it, given what
-        follows the beginnings that are longer than ALIKE bytes."""
-        text, total = b" " + word + b" ", 0.0
+        follows the beginnings of ALIKE bytes or more."""
+        text, total, beginning = b" " + word + b" ", 0.0, 0
         for at in range(1, len(text)):
             byte, lower = text[at], self.short(text, at)
-            children = beginnings.get(text[1:at]) if at > ALIKE else None
+            children = None
+            if at > ALIKE:
+                children, beginning = beginnings.get(beginning), hash((beginning, byte))
             if not children:
                 p = lower[byte]
             else:
@@ -201,18 +203,20 @@ def train(words: DataFrame, order: int) -> dict[bytes, int]:
     return {bytes(node): n for node, n in kept.toLocalIterator()}
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], dict[bytes, Children]]]:
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], dict[int, Children]]]:
     """Rows of (word, learned, other), sorted by word, in groups that begin
-    alike, with what follows each of their longer beginnings."""
+    alike, with what follows each of their longer beginnings. A beginning is
+    named by a running hash of its bytes, so very long words stay cheap."""
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
     for _, group in groupby(rows, lambda row: row[0][:ALIKE]):
         group, beginnings = list(group), {}
         for word, learned, _ in group:
             if learned:
-                text = word + b" "
-                for at in range(ALIKE, len(text)):
-                    children = beginnings.setdefault(text[:at], {})
-                    children[text[at]] = children.get(text[at], 0) + learned
+                beginning = 0
+                for byte in (word + b" ")[ALIKE:]:
+                    children = beginnings.setdefault(beginning, {})
+                    children[byte] = children.get(byte, 0) + learned
+                    beginning = hash((beginning, byte))
         yield group, beginnings
 
 
