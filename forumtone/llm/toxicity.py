@@ -10,12 +10,12 @@ deserve. The last link of the chain is toxicity as such.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,32 +80,33 @@ def _fit(inputs: np.ndarray, target: np.ndarray, counts: np.ndarray) -> np.ndarr
     return weights
 
 
-def fit_chain(words: list[set[str]], groups: list[int], kinds: dict[str, np.ndarray]) -> Chain:
-    """Fit the chain to the words of texts, the group of copies of each, and a
-    0/1 target of each kind. A group of near copies counts as one text."""
-    sizes = Counter(groups)
-    counts = np.array([1 / sizes[g] for g in groups])
+def fit_chain(
+    rows: np.ndarray, codes: np.ndarray, words: pa.Array, groups: np.ndarray, kinds: dict[str, np.ndarray]
+) -> Chain:
+    """Fit the chain to texts given by (row, code) pairs: the text in that row
+    uses the word of that code. Each text has a group of copies, which counts
+    as one text, and a 0/1 target of each kind."""
+    _, group, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    counts = 1 / sizes[group]
     targets = np.column_stack(list(kinds.values())).astype(bool)
-    total, hits = counts.sum(), (counts[:, None] * targets).sum(axis=0)
-    used = defaultdict(lambda: np.zeros(1 + len(kinds)))
-    for row, found in enumerate(words):
-        share = counts[row] * np.concatenate([[1.0], targets[row]])
-        for word in found:
-            used[word] += share
-    terms, table = list(used), np.array(list(used.values())).reshape(-1, 1 + len(kinds))
+    shares = counts[:, None] * np.column_stack([np.ones(len(groups)), targets])
+    total, hits = counts.sum(), shares[:, 1:].sum(axis=0)
+    table = np.column_stack([np.bincount(codes, s[rows], len(words)) for s in shares.T])
     with np.errstate(divide="ignore", invalid="ignore"):
-        n = table[:, :1]
-        expected = n * hits / total
+        expected = table[:, :1] * hits / total
         gain = np.nan_to_num((table[:, 1:] - expected) ** 2 / expected / (1 - hits / total)).max(axis=1)
     gain[table[:, 0] < LEAST_TEXTS] = 0
     best = [i for i in np.argsort(-gain, kind="stable")[:TERMS] if gain[i] > 0]
-    chain = Chain({terms[i]: k for k, i in enumerate(best)}, list(kinds), [])
-    inputs = np.array([[t in w for t in chain.terms] for w in words], np.float32).reshape(
-        len(words), len(best))
-    fold = np.array([g % FOLDS for g in groups])
+    chain = Chain({words[i].as_py(): k for k, i in enumerate(best)}, list(kinds), [])
+    column = np.full(len(words), -1)
+    column[best] = np.arange(len(best))
+    known = column[codes] >= 0
+    inputs = np.zeros((len(groups), len(best)), np.float32)
+    inputs[rows[known], column[codes[known]]] = 1
+    fold = groups % FOLDS
     for target in targets.T.astype(float):
         chain.weights.append(_fit(inputs, target, counts))
-        unseen = np.zeros(len(words))
+        unseen = np.zeros(len(groups))
         for f in range(FOLDS):
             if (fold == f).any():
                 rest = fold != f
@@ -136,16 +137,23 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain:
         labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample)
     )
-    rows = (
+    found = (
         docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
         .select("toxic", "text").mapInArrow(_word_sets, "toxic int, copies long, words array<string>")
-        .toArrow()
+        .toArrow().combine_chunks()
     )
-    words = [set(w) for w in rows.column("words").to_pylist()]
-    toxic = np.array(rows.column("toxic").to_pylist(), bool)
-    kinds = {k: np.array([t and not w.isdisjoint(terms) for t, w in zip(toxic, words)], bool)
-             for k, terms in KINDS.items()}
-    return fit_chain(words, rows.column("copies").to_pylist(), kinds | {"toxic": toxic})
+    toxic, copies = (found.column(c).to_numpy() for c in ("toxic", "copies"))
+    # Words stay in Arrow and are numbered: millions of Python strings would fill the driver.
+    rows = np.repeat(np.arange(len(toxic)), pc.list_value_length(found.column("words")).to_numpy())
+    words = pa.chunked_array([pa.array([], pa.string()), *(
+        c.flatten() for c in found.column("words").chunks)]).combine_chunks()
+    kinds = {}
+    for kind, terms in KINDS.items():
+        uses = pc.is_in(words, pa.array(terms, words.type)).to_numpy(zero_copy_only=False)
+        kinds[kind] = (toxic == 1) & (np.bincount(rows[uses], minlength=len(toxic)) > 0)
+    numbered = words.dictionary_encode()
+    return fit_chain(rows, numbered.indices.to_numpy(), numbered.dictionary, copies,
+                     kinds | {"toxic": toxic == 1})
 
 
 def predict(docs: DataFrame, chain: Chain, keep: bool = False) -> DataFrame:
