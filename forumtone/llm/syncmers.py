@@ -69,7 +69,9 @@ def with_next(docs: DataFrame, order: str) -> DataFrame:
     the order in which each row's successor is in the same range: the first
     row of a range also stands at the end of the one before (``_last`` true).
     After the last row comes the first."""
-    starts = docs.select(order).repartitionByRange(F.col(order)).groupBy(
+    # A stated number, as Spark would merge partitions of bare numbers into one.
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = docs.select(order).repartitionByRange(ranges, F.col(order)).groupBy(
         F.spark_partition_id()).agg(F.min(order).alias("first"))
     firsts = sorted(r["first"] for r in starts.collect())  # one number per partition
     inf = float("inf")
