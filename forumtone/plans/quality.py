@@ -162,7 +162,7 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     first = F.col("pos").isNull() | (F.col("pos") == 0)
     return exploded.agg(
         F.approx_count_distinct("term", rsd).cast("long").alias("distinct_terms"),
-        F.sum(F.when(first, 1).otherwise(0)).cast("long").alias("comments"),
+        F.count_if(first).alias("comments"),
     )
 
 
