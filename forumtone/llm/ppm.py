@@ -1,36 +1,37 @@
 """Score texts by prediction by partial matching (PPM) over bytes.
 
-The training texts fill a trie of byte contexts: which bytes followed a
-context, and how often. A byte is predicted from its longest context. If it
-never followed there, the model escapes to a shorter context, where the bytes
-that the longer one has ruled out no longer take a share. How likely an escape
-is, is estimated from the trie: taking one occurrence away at a time tells how
-often the next byte after such a context was new.
-
-Contexts begin at the white space before a word, so a word has the same
-probability wherever it stands. Each distinct word is scored once, and
-documents add up the scores of their words. The contexts of a byte are first
-the word up to it, then the last few bytes:
-
-- Words that begin alike are scored in the same task, which counts what
-  follows each of their beginnings. That part of the trie grows with the
-  corpus and is spread over the tasks.
-- Short contexts are shared by all tasks. A byte after a context is kept there
-  if it makes up at least one in SHARE training bytes, a rule that is the same
-  at every size and bounds this part.
+The training texts tell which bytes followed a context, and how often. A byte
+is predicted from its longest context. If it never followed there, the model
+escapes to a shorter context, where the bytes that the longer one has ruled
+out no longer take a share. How likely an escape is, is estimated from the
+counts: taking one occurrence away at a time tells how often the next byte
+after such a context was new.
+
+The contexts of a byte are the word up to it, if that is longer than ORDER
+bytes with the space before it, then the last ORDER bytes and fewer. The last
+bytes run on over word ends, so a word is more likely after the words it
+usually follows.
+
+Every context is kept, however rare. A window, the ORDER bytes before a byte
+and the byte itself, is a row of a table that is spread over the tasks by the
+last bytes of the context; only contexts of up to SHORT bytes, whose number the
+alphabet bounds, are known to all tasks. Texts look up frequent windows and
+words in each task and join the others, with the same result.
 
 On top of that the model adapts to each text: its words so far are the first
-context, and a word that isn't among them escapes to the trained contexts.
+context, and a word is predicted partly by them, partly by the trained ones.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from itertools import chain
 from math import log10
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,111 +39,89 @@ from forumtone.llm.common import stage
 
 #: The text's end, counted as a word. No word holds white space, so it is free.
 END = b"\n"
-#: A trie node is kept from this share of the training bytes on: at most
-#: SHARE nodes for each order.
-SHARE = 1 << 19
-#: A word is looked up in each task, not by a shuffle, from this share of all
-#: words on: at most COMMON words.
-COMMON = 1 << 17
+#: Bytes of the longest context that runs over word ends, and of the longest
+#: one that all tasks know.
+ORDER, SHORT = 5, 2
+#: The bits of a window that hold a context of SHORT bytes and the next byte.
+_SHORT_BITS = ((1 << 8 * SHORT) - 1) << 8 * (ORDER - SHORT + 1) | 255
+#: What stands before a text: the end of another one.
+LEAD = END * (ORDER - 1) + b" "
+#: A word or window is looked up in each task, not by a join, from this share of
+#: all words or windows on: at most so many of them.
+COMMON, COMMON_WINDOWS = 1 << 17, 1 << 22
 #: Share of the next word that a text's own words take in the end, and after how
 #: many words they take half of it.
 OWN_SHARE, OWN_HALF = 0.25, 50
-#: Distinct words that a task counts before it passes the counts on.
-HELD_WORDS = 400_000
+#: Distinct words or windows that a task counts before it passes the counts on,
+#: and bytes that it counts at a time.
+HELD_WORDS, HELD_WINDOWS, BLOCK = 400_000, 2_000_000, 1 << 22
+#: Rows that are predicted at a time, if no context has more.
+GROUPED = 1 << 19
 
 
-#: Bytes that words have in common to be scored together.
-ALIKE = 4
+def _tokens(text: bytes | None) -> list[bytes]:
+    return [*(text or b"").lower().split(), END]
 
-Children = dict[int, int]  # next byte -> how often it followed
-Escapes = dict[tuple[int, int], list[float]]  # sort of context -> new bytes, all bytes
 
+def windows_of(text: bytes) -> np.ndarray:
+    """A number for each byte from the one at ORDER on: the ORDER bytes before
+    it, the last one first, then the byte itself."""
+    data = np.frombuffer(text, np.uint8)
+    count = max(len(data) - ORDER, 0)
+    codes = np.zeros(count, np.int64)
+    for at in (*range(ORDER - 1, -1, -1), ORDER):
+        codes <<= 8
+        codes |= data[at:at + count]
+    return codes
 
-def _sort_of(total: int, distinct: int) -> tuple[int, int]:
+
+def _sort_of(total: Column, distinct: Column) -> list[Column]:
     """Contexts that were seen about as often, with about as many next bytes,
     share an escape estimate."""
-    return total.bit_length() if total > 3 else total - 4, min(distinct, 12)
-
-
-def count_escapes(contexts: Iterable[Children], escapes: Escapes) -> None:
-    """Take each occurrence away in turn and note if its byte is then new."""
-    for children in contexts:
-        total, distinct = sum(children.values()), len(children)
-        if total > 1:
-            single = sum(n == 1 for n in children.values())
-            if single:
-                entry = escapes.setdefault(_sort_of(total - 1, distinct - 1), [0, 0])
-                entry[0] += single
-                entry[1] += single
-            if total > single:
-                escapes.setdefault(_sort_of(total - 1, distinct), [0, 0])[1] += total - single
-
-
-class Predictor:
-    """Byte probabilities from short contexts (trie nodes: bytes of a context
-    and its next byte -> how often they occurred) and escape counts."""
-
-    def __init__(self, nodes: dict[bytes, int], order: int, escapes: Escapes):
-        self.order, self.escapes = order, escapes
-        self.after: dict[bytes, Children] = {b"": {}}
-        for node, count in nodes.items():
-            self.after.setdefault(node[:-1], {})[node[-1]] = count
-        self.known: dict[bytes, list[float]] = {}
-
-    def escape(self, children: Children) -> float:
-        """Probability that the next byte is none of these."""
-        total, distinct = sum(children.values()), len(children)
-        new, seen = self.escapes.get(_sort_of(total, distinct), (0, 0))
-        return (new + distinct / total) / (seen + 1 + distinct / total)
-
-    def _spread(self, context: bytes) -> list[float]:
-        """Probability of every byte after a short context, by escapes down to
-        an even share of the bytes that no context has seen."""
-        found = self.known.get(context)
-        if found is None:
-            lower = self._spread(context[1:]) if context else [1 / 256] * 256
-            found = self.known[context] = self._blend(self.after.get(context, {}), lower)
-        return found
-
-    def _blend(self, children: Children, lower: list[float]) -> list[float]:
-        """Children first; the rest share the escape as the lower context says,
-        without the bytes that are ruled out."""
-        if not children:
-            return lower
-        total, escape = sum(children.values()), self.escape(children)
-        left = 1 - sum(lower[b] for b in children)
-        if len(children) == 256 or left <= 0:
-            return [children.get(b, 0) / total for b in range(256)]
-        out = [p * escape / left for p in lower]
-        for b, n in children.items():
-            out[b] = (1 - escape) * n / total
-        return out
-
-    def short(self, text: bytes, at: int) -> list[float]:
-        context = text[max(0, at - self.order):at]
-        while context not in self.after:
-            context = context[1:]
-        return self._spread(context)
-
-    def score(self, word: bytes, beginnings: dict[int, Children]) -> float:
-        """log10 probability of a word and the white space after it, given what
-        follows the beginnings of ALIKE bytes or more."""
-        text, total, beginning = b" " + word + b" ", 0.0, 0
-        for at in range(1, len(text)):
-            byte, lower = text[at], self.short(text, at)
-            children = None
-            if at > ALIKE:
-                children, beginning = beginnings.get(beginning), hash((beginning, byte))
-            if not children:
-                p = lower[byte]
-            else:
-                escape, n = self.escape(children), children.get(byte)
-                if n:
-                    p = (1 - escape) * n / sum(children.values())
-                else:
-                    p = escape * lower[byte] / max(1 - sum(lower[b] for b in children), lower[byte])
-            total += log10(p)
-        return total
+    return [F.when(total > 3, F.length(F.bin(total))).otherwise(total - 4).cast("int").alias("total"),
+            F.least(distinct, F.lit(12)).cast("int").alias("distinct")]
+
+
+def count_escapes(windows: DataFrame) -> np.ndarray:
+    """Take each occurrence away in turn and note if its byte is then new.
+    Returns how many were new, and all, by sort of context."""
+    contexts = windows.where("learned > 0").groupBy(F.shiftright("window", 8)).agg(
+        F.sum("learned").alias("t"), F.count("*").alias("d"), F.count_if(F.col("learned") == 1).alias("single"))
+    t, d, single = F.col("t"), F.col("d"), F.col("single")
+    cases = contexts.where("t > 1").select(F.inline(F.array(
+        F.struct(*_sort_of(t - 1, d - 1), single.alias("new"), single.alias("seen")),
+        F.struct(*_sort_of(t - 1, d), F.lit(0).cast("long").alias("new"), (t - single).alias("seen")))))
+    escapes = np.zeros((2, 70, 13))
+    for row in cases.groupBy("total", "distinct").agg(F.sum("new").alias("new"), F.sum("seen").alias("seen")).collect():
+        escapes[:, row["total"], row["distinct"]] = row["new"], row["seen"]
+    return escapes
+
+
+def blend(contexts: np.ndarray, following: np.ndarray, counts: np.ndarray, lower: np.ndarray,
+          escapes: np.ndarray) -> np.ndarray:
+    """Probability of the byte that follows each context. All rows of a context
+    must be there; ``lower`` is the probability by the next shorter one."""
+    _, contexts = np.unique(contexts, return_inverse=True)
+    nodes, first, node = np.unique(contexts << 8 | following, return_index=True, return_inverse=True)
+    context, lower = nodes >> 8, lower[first]
+    n = np.bincount(node, counts)
+    total, distinct = np.bincount(context, n), np.bincount(context, n > 0)
+    taken = np.bincount(context, np.where(n > 0, lower, 0))
+    often = np.maximum(total, 1)
+    sort = np.where(often > 3, np.frexp(often)[1], often - 4).astype(int), np.minimum(distinct, 12).astype(int)
+    new = (escapes[0][sort] + distinct / often) / (escapes[1][sort] + 1 + distinct / often)
+    new[distinct == 256] = 0
+    seen = (1 - new[context]) * n / often[context]
+    unseen = new[context] * lower / np.maximum(1 - taken[context], lower)
+    return np.where(total[context] == 0, lower, np.where(n > 0, seen, unseen))[node]
+
+
+def predict(windows: np.ndarray, counts: np.ndarray, lower: np.ndarray, orders: range,
+            escapes: np.ndarray) -> np.ndarray:
+    """Probability of each window's last byte by contexts of these lengths."""
+    for order in orders:
+        lower = blend(windows >> 8 * (ORDER - order + 1), windows & 255, counts, lower, escapes)
+    return lower
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,9 +137,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for learn, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            words = (text or b"").lower().split()
-            words.append(END)
-            (learned if learn else other).update(words)
+            (learned if learn else other).update(_tokens(text))
             if len(learned) + len(other) > HELD_WORDS:
                 yield passed()
                 learned.clear()
@@ -168,135 +145,204 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield passed()
 
 
-def _count_nodes(order: int):
-    """Trie nodes of the words of a task: every byte with the bytes before it."""
+def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows of each batch of (learn, text), counted over the task."""
+    names, none = ["window", "learned", "other"], np.zeros(0, np.int64)
+    held, fresh, size = (none, none, none), {True: [], False: []}, 0
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes: dict[bytes, int] = {}
+    def merged() -> tuple[np.ndarray, ...]:
+        parts = [held]
+        for learn, texts in fresh.items():
+            codes, counts = np.unique(np.concatenate([none, *texts]), return_counts=True)
+            parts.append((codes, counts, 0 * counts) if learn else (codes, 0 * counts, counts))
+            texts.clear()
+        codes, learned, other = map(np.concatenate, zip(*parts))
+        codes, at = np.unique(codes, return_inverse=True)
+        return codes, *(np.bincount(at, c, len(codes)).astype(np.int64) for c in (learned, other))
 
-        def passed() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(nodes.keys(), pa.binary()), pa.array(nodes.values(), pa.int64())],
-                names=["node", "n"])
+    for batch in batches:
+        for learn, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            fresh[learn].append(windows_of(LEAD + b" ".join(_tokens(text)) + b" "))
+            size += len(fresh[learn][-1])
+            if size > BLOCK:
+                held, size = merged(), 0
+                if len(held[0]) > HELD_WINDOWS:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, held)], names=names)
+                    held = none, none, none
+    yield pa.RecordBatch.from_arrays([*map(pa.array, merged())], names=names)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], shift: int) -> Iterator[list[np.ndarray]]:
+    """The columns of many rows at a time. Rows are sorted by the first column;
+    those where it is the same without its last ``shift`` bits stay together."""
+    held, size, enough = [], 0, GROUPED
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            size += batch.num_rows
+            if size < enough:
+                continue
+        if size:
+            columns = [np.concatenate(c) for c in zip(*held)]
+            keys = columns[0] >> shift
+            end = size if batch is None else int(np.searchsorted(keys, keys[-1]))
+            if end:
+                yield [c[:end] for c in columns]
+            held, size = [[c[end:] for c in columns]], size - end
+            enough = max(GROUPED, 2 * size)
+
+
+def _predict_windows(shared) -> Callable:
+    """Adds each window's probability to (window, learned, other)."""
 
-        for batch in batches:
-            for word, count in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                text = b" " + word + b" "
-                for at in range(2, len(text) + 1):
-                    for start in range(max(0, at - order - 1), at):
-                        node = text[start:at]
-                        nodes[node] = nodes.get(node, 0) + count
-                if len(nodes) > HELD_WORDS:
-                    yield passed()
-                    nodes.clear()
-        yield passed()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        short, lower, escapes = shared.value
+        for columns in _whole_groups(batches, 8 * (ORDER - SHORT)):
+            windows, learned, _ = columns
+            known = lower[np.searchsorted(short, windows & _SHORT_BITS)]
+            p = predict(windows, learned, known, range(SHORT + 1, ORDER + 1), escapes)
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, columns), pa.array(p)], names=["window", "learned", "other", "p"])
 
     return run
 
 
-def train(words: DataFrame, order: int) -> dict[bytes, int]:
-    """The trie's nodes from a table of words and how often each was learned."""
-    counts = words.where("learned > 0").select("word", "learned").mapInArrow(
-        _count_nodes(order), "node binary, n long").groupBy("node").agg(F.sum("n").alias("n"))
-    size = words.agg(F.sum(F.col("learned") * (F.length("word") + 1))).first()[0] or 0
-    kept = counts.where(F.col("n") * SHARE >= size)
-    return {bytes(node): n for node, n in kept.toLocalIterator()}
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], dict[int, Children]]]:
-    """Rows of (word, learned, other), sorted by word, in groups that begin
-    alike, with what follows each of their longer beginnings. A beginning is
-    named by a running hash of its bytes, so very long words stay cheap."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    for _, group in groupby(rows, lambda row: row[0][:ALIKE]):
-        group, beginnings = list(group), {}
-        for word, learned, _ in group:
-            if learned:
-                beginning = 0
-                for byte in (word + b" ")[ALIKE:]:
-                    children = beginnings.setdefault(beginning, {})
-                    children[byte] = children.get(byte, 0) + learned
-                    beginning = hash((beginning, byte))
-        yield group, beginnings
-
-
-def _escapes_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    escapes: Escapes = {}
-    for _, beginnings in _groups(batches):
-        count_escapes(beginnings.values(), escapes)
-    rows = [(*sort, *counts) for sort, counts in escapes.items()]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 4)],
-        names=["total", "distinct", "new", "seen"])
-
-
-def _score_words(shared, order: int):
-    """Adds each word's score."""
-
+def score_windows(spark: SparkSession, texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The windows of (learn, text) with their counts and probability ``p``,
+    and the escape counts."""
+    windows = stage(
+        spark,
+        texts.mapInArrow(_count_windows, "window long, learned long, other long")
+        .groupBy("window").agg(F.sum("learned").alias("learned"), F.sum("other").alias("other")),
+        "ppm-windows",
+    )
+    escapes = count_escapes(windows)
+    short = windows.groupBy(F.col("window").bitwiseAND(F.lit(_SHORT_BITS)).alias("window")).agg(
+        F.sum("learned").alias("learned")).orderBy("window").toArrow()
+    codes, counts = (short[c].to_numpy() for c in ("window", "learned"))
+    lower = predict(codes, counts, np.full(len(codes), 1 / 256), range(SHORT + 1), escapes)
+    shared = spark.sparkContext.broadcast((codes, lower, escapes))
+    context = F.shiftright("window", 8 * (ORDER - SHORT))
+    scored = windows.repartition(context).sortWithinPartitions("window").mapInArrow(
+        _predict_windows(shared), "window long, learned long, other long, p double")
+    return stage(spark, scored, "ppm-scored-windows"), escapes
+
+
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For (code, word, learned) the bytes after more than ORDER bytes of the
+    word and its space: what the word begins with up to there, as a running
+    hash, so very long words stay cheap, and the byte's window."""
+    for batch in batches:
+        beginnings, lengths, windows = [], [], [np.zeros(0, np.int64)]
+        codes, words, learned = (c.to_pylist() for c in batch.columns)
+        for word in words:
+            beginning = int.from_bytes(word[:ORDER])
+            for byte in (word + b" ")[ORDER:]:
+                beginnings.append(beginning)
+                beginning = hash((beginning, byte))
+            windows.append(windows_of(word + b" "))
+            lengths.append(len(windows[-1]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(beginnings, pa.int64()), pa.array(np.repeat(np.array(codes, np.int64), lengths)),
+             pa.array(np.repeat(np.array(learned, np.int64), lengths)), pa.array(np.concatenate(windows))],
+            names=["beginning", "code", "learned", "window"])
+
+
+def _predict_endings(shared) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, rows = Predictor(shared.value[0], order, shared.value[1]), []
+        for beginnings, codes, learned, windows, lower in _whole_groups(batches, 0):
+            p = blend(beginnings, windows & 255, learned, lower, shared.value)
+            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(np.log10(p))], names=["code", "score"])
 
-        def passed() -> pa.RecordBatch:
-            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.float64()]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 4, kinds)],
-                names=["word", "learned", "other", "score"])
+    return run
 
-        for group, beginnings in _groups(batches):
-            rows += [(*row, model.score(row[0], beginnings)) for row in group]
-            if len(rows) > 20_000:
-                yield passed()
-                rows = []
-        yield passed()
 
-    return run
+def score_endings(spark: SparkSession, words: DataFrame, windows: DataFrame, escapes: np.ndarray) -> DataFrame:
+    """Adds to words ``score``: the log10 probability of their bytes, and of the
+    space after them, from the one on that has a longer context in the word
+    than ORDER bytes."""
+    words = words.withColumn("code", F.xxhash64("word"))
+    endings = (
+        words.where(F.length("word") >= ORDER).select("code", "word", "learned")
+        .mapInArrow(_spell, "beginning long, code long, learned long, window long")
+        .join(windows.select("window", "p"), "window")
+        .select("beginning", "code", "learned", "window", "p")
+        .repartition("beginning").sortWithinPartitions("beginning")
+        .mapInArrow(_predict_endings(spark.sparkContext.broadcast(escapes)), "code long, score double")
+        .groupBy("code").agg(F.sum("score").alias("score"))
+    )
+    return words.join(endings, "code", "left").drop("code").fillna(0.0, ["score"])
+
+
+PARTS = ("doc_id long, part long, word binary, window long, n long, known long, base double, "
+         "score double, trained double, own double")
 
 
-def _score_documents(shared):
-    """For each document the sums that need only its common words (word null),
-    and a row for each of its other words. The trained score of those is
-    needed once: when they come again, the text itself predicts them."""
+def _score_documents(shared) -> Callable:
+    """For each document the sums that need only common words and windows, and
+    a row for each other word and window. A word that comes again is predicted
+    by the text too. If something of it is missing, it is a ``part`` of its own,
+    with the shares of the trained contexts and of the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = shared.value
+        common, keys, scores = shared.value
+        part = TaskContext.get().partitionId() << 40
+        names, kinds = zip(*(f.split() for f in PARTS.split(", ")))
+        kinds = [{"long": pa.int64(), "double": pa.float64(), "binary": pa.binary()}[k] for k in kinds]
+        missing_word = (np.nan,) * 3
+
+        def passed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * len(kinds), kinds)], names=names)
+
+        rows = []
         for batch in batches:
-            docs, words, numbers = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                tokens = (text or b"").lower().split()
-                tokens.append(END)
-                known, base, score, seen = 0, 0.0, 0.0, {}
-                for at, token in enumerate(tokens):
-                    before = seen.get(token, 0)
-                    seen[token] = before + 1
-                    own = OWN_SHARE * at / (at + OWN_HALF)
-                    entry = common.get(token)
-                    if entry is not None:
-                        known += entry[0]
-                        base += entry[1]
-                        if before:
-                            score += log10((1 - own) * 10 ** entry[2] + own * before / at)
-                        else:
-                            score += log10(1 - own) + entry[2]
-                    else:
-                        score += log10(own * before / at if before else 1 - own)
-                docs.append(doc)
-                words.append(None)
-                numbers.append((len(tokens), known, base, score))
-                for word in seen.keys() - common.keys():
-                    docs.append(doc)
-                    words.append(word)
-                    numbers.append((seen[word], None, None, None))
-            columns = list(zip(*numbers)) or [()] * 4
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(words, pa.binary()),
-                 *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                names=["doc_id", "word", "n", "known", "base", "score"])
+                tokens, index = _tokens(text), {}
+                ids = np.array([index.setdefault(t, len(index)) for t in tokens])
+                words, times, at = list(index), np.bincount(ids), np.arange(len(ids))
+                facts = np.array([common.get(w, missing_word) for w in words])
+                order = np.argsort(ids, kind="stable")
+                before = np.empty(len(ids), np.int64)
+                before[order] = at - np.repeat(np.cumsum(times) - times, times)
+                # The first ORDER bytes of each word depend on the words before it.
+                lengths = np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1
+                heads = np.minimum(lengths, ORDER)
+                owner = np.repeat(at, heads)
+                place = np.arange(len(owner)) + np.repeat(np.cumsum(lengths - heads) - (lengths - heads), heads)
+                windows = windows_of(LEAD + b" ".join(tokens) + b" ")[place]
+                found = np.minimum(np.searchsorted(keys, windows), len(keys) - 1)
+                absent = keys[found] != windows
+                score = np.bincount(owner, np.where(absent, 0, scores[found])) + np.nan_to_num(facts[ids, 2])
+                own = OWN_SHARE * at / (at + OWN_HALF)
+                trained, own = 1 - own, own * before / np.maximum(at, 1)
+                lacks = np.isnan(facts[ids, 2])
+                lacks[owner[absent]] = True
+                later = lacks & (before > 0)
+                mixed = np.where(before > 0, np.log10(trained * 10 ** score + np.maximum(own, 1e-300)),
+                                 np.log10(trained) + score)
+                rows.append((doc, None, None, None, len(tokens), int(np.nansum(times * facts[:, 0])),
+                             float(np.nansum(times * facts[:, 1])), float(mixed[~later].sum()), None, None))
+                for i in np.flatnonzero(np.isnan(facts[:, 0])).tolist():
+                    rows.append((doc, None, words[i], None, int(times[i]), None, None, None, None, None))
+                parts = {}
+                for i in np.flatnonzero(later).tolist():
+                    part += 1
+                    parts[i] = part
+                    rows.append((doc, part, None, None, 0, 0, 0.0, float(score[i]), float(trained[i]), float(own[i])))
+                    if tokens[i] not in common:
+                        rows.append((doc, part, tokens[i], None, 0, None, None, None, None, None))
+                for i, window in zip(owner[absent].tolist(), windows[absent].tolist()):
+                    rows.append((doc, parts.get(i), None, window, 0, None, None, None, None, None))
+                if len(rows) > 50_000:
+                    yield passed()
+                    rows = []
+        yield passed()
 
     return run
 
 
-def score_documents(spark: SparkSession, docs: DataFrame, learn: Column, order: int = 5) -> DataFrame:
+def score_documents(spark: SparkSession, docs: DataFrame, learn: Column) -> DataFrame:
     """Score every text with a model of the texts where ``learn`` is true.
 
     docs: doc_id and text; other columns are ignored. Tokens are words (runs
@@ -317,43 +363,50 @@ def score_documents(spark: SparkSession, docs: DataFrame, learn: Column, order:
         .groupBy("word").agg(F.sum("learned").alias("learned"), F.sum("other").alias("other")),
         "ppm-words",
     )
+    count = F.col("learned") + F.col("other")
     total, distinct, everything = words.agg(
         F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0),
-        F.coalesce(F.sum(F.col("learned") + F.col("other")), F.lit(0))).first()
-    nodes = train(words, order)
-    alike = words.repartition(F.substring("word", 1, ALIKE)).sortWithinPartitions("word")
-    counted = alike.mapInArrow(_escapes_of_words, "total long, distinct long, new long, seen long")
-    escapes = {(r["total"], r["distinct"]): [r["new"], r["seen"]] for r in counted.groupBy(
-        "total", "distinct").agg(F.sum("new").alias("new"), F.sum("seen").alias("seen")).collect()}
-    trie = spark.sparkContext.broadcast((nodes, escapes))
+        F.coalesce(F.sum(count), F.lit(0))).first()
+    windows, escapes = score_windows(spark, texts.select("learn", "text"))
     scored = stage(
         spark,
-        alike.mapInArrow(_score_words(trie, order), "word binary, learned long, other long, score double")
+        score_endings(spark, words, windows, escapes)
         .select("word", (F.col("learned") > 0).cast("int").alias("known"),
                 F.log10(F.col("learned") + 1).alias("base"), "score",
-                ((F.col("learned") + F.col("other")) * COMMON >= everything).alias("common")),
+                (count * COMMON >= everything).alias("common")),
         "ppm-scored-words",
     )
-    common = spark.sparkContext.broadcast({
-        bytes(r.word): (r.known, r.base, r.score)
-        for r in scored.where("common").toLocalIterator()})
-    parts = texts.select("doc_id", "text").mapInArrow(
-        _score_documents(common),
-        "doc_id long, word binary, n long, known long, base double, score double")
-    parts = stage(spark, parts, "ppm-documents")
-    rare = (
-        parts.where("word is not null").select("doc_id", "word", "n")
+    n_windows = windows.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
+    is_common = count * COMMON_WINDOWS >= n_windows
+    frequent = windows.where(is_common).select("window", F.log10("p").alias("score")).orderBy("window").toArrow()
+    common = spark.sparkContext.broadcast((
+        {bytes(r.word): (r.known, r.base, r.score) for r in scored.where("common").toLocalIterator()},
+        np.concatenate([[-1], frequent["window"].to_numpy()]).astype(np.int64),
+        np.concatenate([[0.0], frequent["score"].to_numpy()])))
+    parts = stage(spark, texts.select("doc_id", "text").mapInArrow(_score_documents(common), PARTS), "ppm-documents")
+    none = {"trained": F.lit(None).cast("double"), "own": F.lit(None).cast("double")}
+    rare_words = (
+        parts.where("word is not null").select("doc_id", "part", "word", "n")
         .join(scored.where("not common").select("word", "known", "base", "score"), "word")
-        .select("doc_id", F.lit(0).cast("long").alias("n"), (F.col("n") * F.col("known")).alias("known"),
-                (F.col("n") * F.col("base")).alias("base"), "score")
+        .select("doc_id", "part", F.lit(0).cast("long").alias("n"), (F.col("n") * F.col("known")).alias("known"),
+                (F.col("n") * F.col("base")).alias("base"), "score").withColumns(none)
+    )
+    rare_windows = (
+        parts.where("window is not null").select("doc_id", "part", "window")
+        .join(windows.where(~is_common).select("window", F.log10("p").alias("score")), "window")
+        .select("doc_id", "part", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("known"),
+                F.lit(0.0).alias("base"), "score").withColumns(none)
     )
+    sums = [F.sum(c).alias(c) for c in ("n", "known", "base", "score")]
+    mixed = F.log10(F.col("trained") * F.pow(F.lit(10.0), "score") + F.col("own"))
     share = log10(total + distinct + 1)
     return (
-        parts.where("word is null").select("doc_id", "n", "known", "base", "score")
-        .unionByName(rare)
-        .groupBy("doc_id")
-        .agg(F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"),
-             F.sum("base").alias("base"), F.sum("score").alias("score"))
-        .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                (F.col("base") - F.col("n_tokens") * share).alias("base_score"), "score")
+        parts.where("word is null and window is null").drop("word", "window")
+        .unionByName(rare_words).unionByName(rare_windows)
+        .groupBy("doc_id", "part").agg(*sums, F.max("trained").alias("trained"), F.max("own").alias("own"))
+        .withColumn("score", F.when(F.col("part").isNull(), F.col("score")).otherwise(mixed))
+        .groupBy("doc_id").agg(*sums)
+        .select("doc_id", F.col("n").alias("n_tokens"), F.col("known").alias("n_known"),
+                F.lit(total).cast("long").alias("train_tokens"),
+                (F.col("base") - F.col("n") * share).alias("base_score"), "score")
     )

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,18 +72,29 @@ def test_scores(spark, sf01):
 
 
 def test_predictor_shares_sum_to_one():
-    words, order = Counter("the then there other bother the a an".split()), 3
-    nodes = Counter()
-    for word, count in words.items():
-        text = b" " + word.encode() + b" "
-        for at in range(2, len(text) + 1):
-            for start in range(max(0, at - order - 1), at):
-                nodes[text[start:at]] += count
-    model = ppm.Predictor(nodes, order, {})
-    for context in (b" ", b" t", b" th", b"the", b"zzz", b" oth"):
-        shares = model.short(context, len(context))
-        assert sum(shares) == pytest.approx(1) and min(shares) > 0
-    assert model.short(b" th", 3)[ord("e")] > 0.5
+    text = ppm.LEAD + b"the then there other bother the a an "
+    seen = Counter(ppm.windows_of(text).tolist())
+    contexts = [b"\n\n\n\n ", b"then ", b"  the", b"zzzzz", b" both", b"r the"]
+    asked = {c: [int(ppm.windows_of(c + bytes([b]))[0]) for b in range(256)] for c in contexts}
+    windows = np.array(sorted(seen.keys() | {w for ws in asked.values() for w in ws}))
+    counts = np.array([seen[w] for w in windows.tolist()])
+    even = np.full(len(windows), 1 / 256)
+    p = dict(zip(windows.tolist(), ppm.predict(windows, counts, even, range(ppm.ORDER + 1), np.zeros((2, 70, 13)))))
+    for context, following in asked.items():
+        shares = [p[w] for w in following]
+        assert sum(shares) == pytest.approx(1) and min(shares) > 0, context
+    assert p[asked[b" both"][ord("e")]] > 0.4
+
+
+def test_rare_contexts_are_kept_and_run_over_word_ends(spark):
+    """Made-up texts: a phrase that stands once in over a million bytes."""
+    filler = [(i, "plain filler words again and again " * 1000) for i in range(40)]
+    asked = [(100, "zyq vuk"), (101, "vuk zyq")]
+    docs = spark.createDataFrame([*filler, (50, "zyq vuk"), *asked], "doc_id long, text string")
+    rows = ppm.score_documents(spark, docs, F.col("doc_id") < 100).collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert score[100] > -10  # four bytes of each word would cost more if spelled
+    assert score[100] > score[101] + 1
 
 
 def test_scores_odd_rows(spark, odd_docs, no_docs):
