@@ -97,6 +97,15 @@ def test_rare_contexts_are_kept_and_run_over_word_ends(spark):
     assert score[100] > score[101] + 1
 
 
+def test_scores_do_not_depend_on_what_is_common(spark, sf001, monkeypatch):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    score = lambda: {r.doc_id: r.score for r in ppm.score_documents(spark, docs, F.col("doc_id") % 7 != 2).collect()}
+    looked_up = score()
+    monkeypatch.setattr(ppm, "COMMON", 100)
+    monkeypatch.setattr(ppm, "COMMON_WINDOWS", 1000)
+    assert score() == pytest.approx(looked_up, rel=1e-9)
+
+
 def test_scores_odd_rows(spark, odd_docs, no_docs):
     got = ppm.score_documents(spark, odd_docs, F.lit(True)).collect()
     assert len(got) == odd_docs.select("doc_id").distinct().count()
