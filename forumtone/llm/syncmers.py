@@ -3,9 +3,11 @@
 A run of SPAN words is an anchor if the smallest of its inner word pairs
 (by hash) is the first or the last one. Whether it is depends on the run
 alone, so two texts that share a passage share its anchors, wherever it
-stands. A fingerprint keeps the smallest anchor hashes of a text; the share
-that two fingerprints have in common estimates how alike the texts' anchors
-are. All of it is DataFrame expressions within a row.
+stands. A fingerprint holds all anchors of a text in order, with their places.
+Two texts are as alike as the share of anchors that they have in common, each
+with the same anchor at the same distance after it: a passage matches wherever
+it stands, but not its words in another order. All of it is DataFrame
+expressions within a row.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from pyspark.sql import functions as F
 
 from forumtone.llm.quality import words_of
 
-#: Words of an anchor, and hashes that a fingerprint keeps.
-SPAN, KEPT = 6, 128
+#: Words of an anchor.
+SPAN = 6
 
 
 def with_anchors(docs: DataFrame, text: str, anchors: str) -> DataFrame:
@@ -44,24 +46,39 @@ def with_anchors(docs: DataFrame, text: str, anchors: str) -> DataFrame:
     )
 
 
-def sketch(anchors: Column) -> Column:
-    """The smallest distinct anchor codes, in order."""
-    codes = F.array_sort(F.array_distinct(F.transform(anchors, lambda a: a["code"])))
-    return F.slice(codes, F.lit(1), F.lit(KEPT))
+def links(anchors: str) -> Column:
+    """A hash of each anchor, its distance to the next one, and that one. The
+    last anchor stands alone."""
+    following = lambda i: F.get(anchors, i + 1)
+    return F.transform(anchors, lambda a, i: F.xxhash64(
+        a["code"], following(i)["place"] - a["place"], following(i)["code"]))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of common codes among the smallest of both sketches: 1 for equal
-    texts, near 0 for unrelated ones. Two empty sketches are alike."""
-    both = F.slice(F.array_sort(F.array_union(a, b)), F.lit(1), F.lit(KEPT))
-    shared = F.size(F.array_intersect(F.array_intersect(both, a), b))
-    return F.when(F.size(both) == 0, 1.0).otherwise(shared / F.size(both))
+    """Share of common links among all of both texts, repeated ones counted as
+    often as they occur: 1 for equal texts, near 0 for unrelated ones. Two
+    texts without links are alike."""
+    # The last bit tells whose link it is, so those of a come before equal ones of b.
+    marked = lambda links, bit: F.transform(links, lambda x: F.shiftleft(x, 1) + bit)
+    state = lambda link, left, shared: F.struct(link.alias("link"), left.alias("left"), shared.alias("shared"))
 
+    def step(s: Column, x: Column) -> Column:
+        link = F.shiftright(x, 1)
+        left = F.when(s["link"] == link, s["left"]).otherwise(0)
+        of_b = x.bitwiseAND(F.lit(1)).cast("int")
+        match = F.least(left, of_b)
+        return state(link, left + 1 - of_b - match, s["shared"] + match)
 
-def as_text(codes: Column) -> Column:
-    """A sketch as hexadecimal text, eight digits a code."""
-    return F.array_join(F.transform(codes, lambda c: F.lpad(F.lower(F.hex(
-        c.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), 8, "0")), "")
+    first = state(F.lit(None).cast("long"), F.lit(0), F.lit(0))
+    shared = F.aggregate(F.sort_array(F.concat(marked(a, 0), marked(b, 1))), first, step, lambda s: s["shared"])
+    return F.transform(F.array(shared), lambda n: F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(
+        n / (F.size(a) + F.size(b) - n)))[0]
+
+
+def as_text(anchors: Column) -> Column:
+    """Anchors as hexadecimal text: eight digits for the place, eight for the code."""
+    return F.array_join(F.transform(anchors, lambda a: F.lpad(F.lower(F.hex(F.shiftleft(
+        a["place"].cast("long"), 32) + a["code"].cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), 16, "0")), "")
 
 
 def with_next(docs: DataFrame, order: str) -> DataFrame:
@@ -109,11 +126,11 @@ def fingerprint_pairs(docs: DataFrame) -> DataFrame:
         .drop("next_text")
     )
     rows = with_anchors(with_anchors(rows, "text", "own"), "edited", "other")
-    rows = rows.withColumn("own", sketch(F.col("own"))).withColumn("other", sketch(F.col("other")))
+    rows = rows.withColumns({"own_links": links("own"), "other_links": links("other")})
     rows = rows.withColumn("n_chars", F.length("text").cast("long")).withColumn(
-        "next", F.lead("own").over(line)).where("not _last")
+        "next_links", F.lead("own_links").over(line)).where("not _last")
     return rows.select(
         "doc_id", "n_chars", "edited", as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("other")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("other")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"))
+        likeness(F.col("own_links"), F.col("other_links")).alias("near_edited"),
+        likeness(F.col("own_links"), F.col("next_links")).alias("near_next"))

@@ -32,6 +32,22 @@ def test_anchors_do_not_depend_on_their_surroundings(spark):
     assert moved and moved <= {(a.place, a.code) for a in rows[1]}
 
 
+def test_long_texts_are_compared_as_a_whole(spark):
+    """Made-up texts of 20,000 words: one passage changed, the same words
+    repeated more often, and the passages in another order."""
+    words = [f"w{i * i % 9973}x{i % 89}" for i in range(20_000)]
+    changed = [*words[:9000], *(f"new{i}" for i in range(60)), *words[9060:]]
+    texts = [words, changed, words, words + words, [w for i in range(0, 20_000, 4) for w in words[i:i + 4][::-1]]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in syncmers.fingerprint_pairs(docs).collect()}
+    anchors = {r.doc_id: r.anchors for r in syncmers.with_anchors(docs, "text", "anchors").collect()}
+    assert rows[0].fingerprint == "".join(f"{a.place:08x}{a.code & 0xFFFFFFFF:08x}" for a in anchors[0])
+    assert rows[0].fingerprint == rows[2].fingerprint != rows[1].fingerprint
+    assert 0.99 < rows[0].near_next < 1 and rows[0].near_next == rows[1].near_next
+    assert 0.49 < rows[2].near_next < 0.51
+    assert rows[3].near_next < 0.01
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = syncmers.fingerprint_pairs(odd_docs).collect()
     assert len(got) == odd_docs.count()
