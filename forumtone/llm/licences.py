@@ -16,7 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Common wordings of each family: short notices and opening sentences.
+#: Common wordings of each family: short notices, opening sentences and the
+#: paragraphs of the standard texts.
 WORDINGS = {
     "MIT": [
         "Released under the MIT License.",
@@ -24,6 +25,13 @@ WORDINGS = {
         "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files, to deal in the Software without restriction.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the Software.",
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -31,6 +39,12 @@ WORDINGS = {
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
         "compliance with the License.",
         "Released under the Apache 2.0 license.",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. "
+        "See the License for the specific language governing permissions and limitations under the License.",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
@@ -38,6 +52,12 @@ WORDINGS = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
         "General Public License as published by the Free Software Foundation.",
         "Released under the GPL, version 2 or later.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public "
+        "License for more details.",
     ],
     "BSD": [
         "Released under the BSD 3-Clause License.",
@@ -45,6 +65,12 @@ WORDINGS = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met.",
         "Licensed under the 2-clause BSD license.",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
     ],
     "CC-BY": [
         "Licensed under CC BY 4.0.",
@@ -74,8 +100,8 @@ STEMS = r"(?i)licen[cs]|copyright|permission|permitted|warrant|redistribut|creat
 
 UNKNOWN = "unknown"
 FEATURES, PENALTY = 1 << 14, 1e-4
-#: A family's wordings must hold this share of a paragraph's word pairs, and
-#: this share of calibration paragraphs must keep their family.
+#: A paragraph must hold this share of the word pairs of one of its family's
+#: wordings, and this share of calibration paragraphs must keep their family.
 LIKENESS, KEPT_SHARE = 0.5, 0.98
 
 
@@ -124,12 +150,13 @@ def train(spark: SparkSession) -> tuple[PipelineModel, list[str], float]:
 
 
 def _confirmed(classes: list[str]):
-    """Share of a paragraph's word pairs that the wordings of its class hold."""
+    """Share that a paragraph holds of the word pairs of the wording of its
+    class that it holds most of."""
     words = lambda t: [w for w in "".join(c if c.isalnum() else " " for c in t.lower()).split()]
-    held = F.create_map(*(x for c in classes for x in (F.lit(c), F.array(*map(F.lit, sorted({
-        f"{a} {b}" for t in WORDINGS.get(c, []) for a, b in zip(words(t), words(t)[1:])} or {""}))))))
-    shared = F.size(F.array_intersect(F.col("_pairs"), F.element_at(held, F.col("_family"))))
-    return shared / F.greatest(F.size(F.array_distinct("_pairs")), F.lit(1))
+    pairs = lambda t: F.array(*map(F.lit, sorted({f"{a} {b}" for a, b in zip(words(t), words(t)[1:])} or {""})))
+    held = F.create_map(*(x for c in classes for x in (F.lit(c), F.array(*map(pairs, WORDINGS.get(c, [""]))))))
+    return F.array_max(F.transform(F.element_at(held, F.col("_family")), lambda wording: F.size(
+        F.array_intersect(wording, F.col("_pairs"))) / F.size(wording)))
 
 
 def find_licences(spark: SparkSession, docs: DataFrame) -> DataFrame:

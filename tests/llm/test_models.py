@@ -32,6 +32,29 @@ def test_licence_families(spark, odd_docs, no_docs):
     assert licences.licences_by_document(spark, no_docs).count() == 0
 
 
+def test_licence_notices_within_longer_paragraphs(spark):
+    """The standard texts on one line, and made-up paragraphs around a notice."""
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+           "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+           "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+           "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+           "following conditions:")
+    rows = {
+        mit: ["MIT"],
+        f"{mit} The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.": ["MIT"],
+        "Tidepool reads tide tables and draws them as small charts for the web. Install it with the usual tools and "
+        "open the example folder to begin. Released under the MIT License. Questions are welcome.": ["MIT"],
+        "Our garden notes are written by volunteers every spring and printed in small numbers. This work is licensed "
+        "under a Creative Commons Attribution 4.0 International License. Thanks to all who helped.": ["CC-BY"],
+        "The museum grants a licence for each picture on request, and the fee depends on its size.": [],
+        "The software is released under the terms of a private license that the company wrote itself.": [],
+    }
+    docs = spark.createDataFrame(enumerate(rows), "doc_id long, text string")
+    got = {r.doc_id: r.families for r in licences.licences_by_document(spark, docs).collect()}
+    assert got == dict(enumerate(rows.values()))
+
+
 def test_toxicity_on_unseen_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     chain = toxicity.train(docs, labels.where("doc_id % 2 = 0"))
