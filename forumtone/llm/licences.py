@@ -96,7 +96,8 @@ OTHERS = [
     "Please contact us for licensing questions and a version of the terms.",
 ]
 #: A paragraph is classified if it has one of these stems. Every wording above has.
-STEMS = r"(?i)licen[cs]|copyright|permission|permitted|warrant|redistribut|creative commons|\bCC BY|\bGPL\b"
+STEMS = (r"(?i)licen[cs]|copyright|©|rights? reserved|public domain|permission|permitted|warrant|redistribut|"
+         r"creative commons|\bCC[ -]?(?:BY|0)|\b[AL]?GPL|\bSPDX\b")
 
 UNKNOWN = "unknown"
 FEATURES, PENALTY = 1 << 14, 1e-4

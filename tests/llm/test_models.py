@@ -32,6 +32,23 @@ def test_licence_families(spark, odd_docs, no_docs):
     assert licences.licences_by_document(spark, no_docs).count() == 0
 
 
+def test_no_licence_line_is_skipped(spark, sf01):
+    documents = spark.read.parquet(f"{sf01}/documents.parquet")
+    lines = {
+        "All rights reserved.", "Released under the MIT License.", "Licensed under the Apache License, Version 2.0.",
+        "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0.",
+    }
+    expected = Counter((d, line) for d, text in documents.select("doc_id", "text").collect()
+                       for line in (text or "").split("\n") if line in lines)
+    assert {line for _, line in expected} == lines
+    found = Counter((r.doc_id, r.paragraph) for r in licences.find_licences(spark, documents).collect())
+    assert all(found[key] == n for key, n in expected.items())
+    others = ["All rights reserved.", "This text is in the public domain.", "CC-BY 4.0", "CC0 1.0", "© 2020 A. Author",
+              "LGPLv3 or later"]
+    docs = spark.createDataFrame(enumerate(others), "doc_id long, text string")
+    assert licences.find_licences(spark, docs).count() == len(others)
+
+
 def test_licence_notices_within_longer_paragraphs(spark):
     """The standard texts on one line, and made-up paragraphs around a notice."""
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
