@@ -39,40 +39,45 @@ SCHEMA = ("first_id long, shard int, n_tokens long, doc_ids binary, no_id binary
           "symbols binary, width int")
 #: Ids after which a shard is closed; it may exceed this by one document.
 SHARD_IDS = 1 << 21
-#: Passes over a shard, pairs replaced in a pass, and how often a pair must occur.
-PASSES, PAIRS, LEAST = 4, 1024, 16
+#: Pairs that occur so often are replaced.
+LEAST = 16
 
 
-def _frequent_pairs(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Codes (left << 32 | right) of the most frequent pairs, none of which
-    begins with a symbol that another one ends with."""
+def _frequent_pairs(symbols: np.ndarray, ends: np.ndarray, bar: int | None) -> tuple[np.ndarray, int]:
+    """Codes (left << 32 | right) of the pairs that occur ``bar`` times, none of
+    which begins with a symbol that another one ends with. If there are none,
+    the bar is lowered by halves, to LEAST in the end. Returns the bar too."""
     codes = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
     codes = codes[~ends[:-1]]
     # A pair is at most as frequent as its slot, so rare slots need no sorting.
     slot = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int32)
     filled = np.bincount(slot, minlength=1 << 20)
-    bar = max(LEAST, np.partition(filled, -4 * PAIRS)[-4 * PAIRS])
-    pairs, counts = np.unique(codes[filled[slot] >= bar], return_counts=True)
-    order = np.argsort(-counts, kind="stable")
+    bar = max(LEAST, min(bar or len(symbols), int(filled.max())))
+    while True:
+        pairs, counts = np.unique(codes[filled[slot] >= bar], return_counts=True)
+        pairs, counts = pairs[counts >= bar], counts[counts >= bar]
+        if len(pairs) or bar == LEAST:
+            break
+        bar = max(LEAST, bar // 2)
     firsts, seconds, chosen = set(), set(), []
-    for code, count in zip(pairs[order].tolist(), counts[order].tolist()):
+    for code in pairs[np.argsort(-counts, kind="stable")].tolist():
         a, b = code >> 32, code & 0xFFFFFFFF
-        if count < LEAST or len(chosen) == PAIRS:
-            break
-        if a != b and a not in seconds and b not in firsts:
+        if a not in seconds and b not in firsts and (a != b or a not in firsts and a not in seconds):
             firsts.add(a)
             seconds.add(b)
             chosen.append(code)
-    return np.array(sorted(chosen), np.uint64)
+    return np.array(sorted(chosen), np.uint64), bar
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, base: int):
-    """Grammar of an id array; ``ends`` marks the last id of each document.
+    """Grammar of an id array, in which no pair occurs LEAST times any more;
+    ``ends`` marks the last id of each document.
     Returns symbols, ends, and left, right and expanded length of each rule."""
     symbols, lefts, rights = ids.astype(np.uint32), [], []
-    expands = np.empty(0, np.int64)
-    for _ in range(PASSES):
-        if len(symbols) < 2 or not len(chosen := _frequent_pairs(symbols, ends)):
+    expands, bar = np.empty(0, np.int64), None
+    while len(symbols) > 1:
+        chosen, bar = _frequent_pairs(symbols, ends, bar)
+        if not len(chosen):
             break
         left, right = (chosen >> np.uint64(32)).astype(np.uint32), chosen.astype(np.uint32)
         first = np.zeros(base + len(expands), bool)
@@ -82,6 +87,10 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int):
         rule = np.searchsorted(chosen, codes)
         hit = chosen[np.minimum(rule, len(chosen) - 1)] == codes
         at, rule = at[hit], rule[hit]
+        # Only pairs of one symbol overlap, in a run of it: every other one counts.
+        count = np.arange(len(at))
+        begin = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, count, 0))
+        at, rule = at[(count - begin) % 2 == 0], rule[(count - begin) % 2 == 0]
         symbols[at] = base + len(expands) + rule
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False

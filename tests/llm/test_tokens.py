@@ -6,7 +6,7 @@ import base64
 import hashlib
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -85,6 +85,22 @@ def test_token_files(spark, texts, ids_of):
         start += len(ids)
 
 
+def test_long_repeated_passages_are_compressed_whole():
+    """Made-up ids: copies of one long passage, a long run of one id, and noise."""
+    draw = np.random.default_rng(7)
+    passage = draw.permutation(5000)[:1000]
+    docs = [*(np.append(passage, 2) for _ in range(40)), np.full(10_001, 7), draw.integers(0, 90, 30_000)]
+    ids = np.concatenate(docs).astype(np.uint32)
+    ends = np.zeros(len(ids), bool)
+    ends[np.cumsum([len(d) for d in docs]) - 1] = True
+    symbols, ends, left, right, expands = token_files.compress(ids, ends, 5000)
+    assert (token_files.expand(symbols, left.astype(int), right.astype(int), expands, 5000) == ids).all()
+    sizes = np.diff(np.flatnonzero(ends), prepend=-1)
+    assert sizes[:40].max() == 1 and sizes[40] < 40
+    pairs = Counter((a, b) for a, b, end in zip(symbols.tolist(), symbols[1:].tolist(), ends.tolist()) if not end)
+    assert max(pairs.values()) < token_files.LEAST
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     vocabulary, ranks = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("byte_bpe_multi_50k.tiktoken")
     for docs in (odd_docs, no_docs):
