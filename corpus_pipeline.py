@@ -27,11 +27,21 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest
-    doc_id. Documents without an id belong to no group and stay."""
-    groups = simhash.near_duplicates(spark, docs, shingle=3, radius=2)
-    others = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group: the one with the smallest doc_id,
+    and among rows with the same id the one whose hash is smallest. Rows
+    without an id are kept only if no other row of the group has one."""
+    docs = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    rows = docs.groupBy("_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("_rows"))
+    groups = simhash.near_duplicates(
+        spark, docs.select(F.col("_key").alias("doc_id"), "text"), shingle=3, radius=2
+    ).select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key", "_rows"))
+    chosen = rows.join(groups, "_key").groupBy("component_id").agg(first.alias("first")).select(
+        "first._key", "first._rows")
+    kept = docs.join(chosen, "_key")
+    # Only equal rows share a key, so few texts are moved to drop them.
+    repeated = kept.where("_rows > 1").dropDuplicates(["_key"])
+    return kept.where("_rows = 1").unionByName(repeated).select(*(c for c in docs.columns if c != "_key"))
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

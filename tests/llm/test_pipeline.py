@@ -17,6 +17,17 @@ def test_stages_pass_documents_on(spark, sf001, documents):
     assert {r.doc_id for r in packed.collect()} == {r.doc_id for r in docs.collect()}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark, sf001):
+    """Made-up texts: rows repeated under one id, copies without an id, and two
+    texts under one id, of which one is a copy."""
+    text = lambda word: " ".join(f"{word}{i * i % 61}" for i in range(80))
+    rows = [(1, text("a")), (1, text("a")), (None, text("b")), (None, text("b")), (2, text("c")), (3, text("c")),
+            (3, text("d")), (None, text("c"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf001)
+    assert sorted(((r.text[0], r.doc_id) for r in kept.collect())) == [("a", 1), ("b", None), ("c", 2), ("d", 3)]
+
+
 def test_odd_and_missing_rows(spark, sf001, odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         for name, function in corpus_pipeline.STAGES:
