@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumtone.llm import (
-    byte_bpe, licences, packing, ppm, private_data, quality, simhash, syncmers, token_files, toxicity,
+    byte_bpe, fill_in_middle, language, licences, packing, ppm, private_data, quality, runs, simhash, syncmers,
+    token_files, toxicity,
 )
 from forumtone.llm.common import read_table, tokenizer_file
 from forumtone.sources import storage
@@ -90,3 +91,33 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
         "edited_fingerprint", "near_edited", "near_next")
+
+
+def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with
+    digests of the new text and of the text restored from it."""
+    found = fill_in_middle.fill_in_middle(_documents(spark, tables_dir))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document by a model of three in four documents."""
+    docs = _documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(docs, ~held_out)
+    return language.identify(docs.withColumn("held_out", held_out), model, "doc_id", "held_out")
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs in each document, the one that repeats most,
+    and digests of all runs and of the collapsed text."""
+    best = runs.strongest(F.col("runs"))
+    found = runs.periodic_runs(docs).withColumn("best", best)
+    length, period = F.col("best.length"), F.col("best.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(runs.run_list(F.col("runs")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
