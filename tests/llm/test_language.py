@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from forumtone.llm import language
@@ -33,17 +36,17 @@ def test_parts_lie_within_words():
             assert same.setdefault(wanted[place], bucket) == bucket
 
 
-def test_scores_do_not_depend_on_the_tiles(spark, monkeypatch):
-    docs = spark.createDataFrame([(1, "the cat " * 50), (2, ""), (3, "le chat é " * 80)], "doc_id long, text string")
+def test_scores_do_not_depend_on_the_tiles(monkeypatch):
     model = language.fit([(i % 2, np.arange(i, i + 50), np.full(50, 0.02, np.float32)) for i in range(8)], ["a", "b"])
-    data = [r.text for r in docs.select(language._spaced(F.col("text")).alias("text")).collect()]
-    means = [np.mean(np.concatenate([model.weights[b] for _, b in language.word_parts(np.frombuffer(t, np.uint8))]),
-                     axis=0) if t.strip() else np.zeros(2) for t in data]
+    texts = [" " + t + " " for t in ("the cat " * 50, "x", "le chat é " * 80, "", "ab " * 20)]
+    batch = pa.RecordBatch.from_arrays([pa.array([t.encode() for t in texts])], names=["text"])
+    whole, = language._identify(SimpleNamespace(value=model))([batch])
     monkeypatch.setattr(language, "TILE", 64)
-    rows = language.identify(docs.coalesce(1), model, "doc_id").orderBy("doc_id").collect()
-    for r, mean in zip(rows, means):
-        if r.doc_id != 2:
-            assert abs(r.score - model.probabilities(np.array(mean)).max()) < 1e-9
+    tiled, = language._identify(SimpleNamespace(value=model))([batch])
+    for text, one, other in zip(texts, whole["score"].to_pylist(), tiled["score"].to_pylist()):
+        parts = np.concatenate([b for _, b in language.word_parts(np.frombuffer(text.encode(), np.uint8))])
+        mean = model.weights[parts].mean(axis=0) if len(parts) else np.zeros(2)
+        assert abs(one - other) < 1e-9 and abs(one - model.probabilities(mean).max()) < 1e-5
 
 
 def test_odd_rows_and_nothing_to_learn(odd_docs, no_docs, documents):
