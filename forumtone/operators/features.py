@@ -18,6 +18,8 @@ from forumtone.functions import text
 MIN_DOC_FREQ = 5
 # Largest vocabulary (MLlib's CountVectorizer default).
 MAX_VOCABULARY = 262_144
+# MLlib refuses an empty vocabulary. This stands in for one: terms hold no space.
+NO_TERM = " "
 
 
 def term_frequencies(comments: DataFrame, key: str = "id", body: str = "body") -> DataFrame:
@@ -69,20 +71,23 @@ def vocabulary_model(
     vocabulary: DataFrame, terms_col: str = "terms", features_col: str = "features"
 ) -> CountVectorizerModel:
     """MLlib binary vectoriser over a fitted vocabulary table, whose size the
-    fit has bounded."""
+    fit has bounded. An empty vocabulary marks nothing in any text."""
     rows = vocabulary.orderBy("term_index").select("term").collect()
-    terms = [r["term"] for r in rows]
-    if not terms:
-        raise ValueError("empty vocabulary: no term reaches the minimum document frequency")
+    terms = [r["term"] for r in rows] or [NO_TERM]
     return CountVectorizerModel.from_vocabulary(
         terms, inputCol=terms_col, outputCol=features_col, binary=True
     )
 
 
+def vocabulary_terms(model: CountVectorizerModel) -> list[str]:
+    """The terms of a vectoriser by index, none for an empty vocabulary."""
+    return [t for t in model.vocabulary if t != NO_TERM]
+
+
 def vocabulary_table(spark: SparkSession, model: CountVectorizerModel,
                      doc_freq: DataFrame | None = None) -> DataFrame:
     """The vocabulary of a model as (term_index, term[, doc_freq])."""
-    rows = [(i, t) for i, t in enumerate(model.vocabulary)]
+    rows = [(i, t) for i, t in enumerate(vocabulary_terms(model))]
     vocab = spark.createDataFrame(rows, "term_index int, term string")
     if doc_freq is not None:
         vocab = vocab.join(doc_freq.select("term", "doc_freq"), "term", "left").select(

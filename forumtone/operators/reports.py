@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumtone.operators.running import running_totals
+
 # The five reports of the reporting job: name in the long form, folder
 # name, key column (None for the overall share).
 REPORTS = (
@@ -101,6 +103,13 @@ def numbered(report: DataFrame, key: str) -> DataFrame:
     return report.select(F.row_number().over(w).alias("position"), *report.columns)
 
 
+def number_ranges(report: DataFrame, key: str) -> DataFrame:
+    """As ``numbered``, for reports with too many keys for one task."""
+    counted = report.withColumn("position", F.lit(1).cast("long"))
+    placed = running_totals(counted, F.asc_nulls_first(key), ["position"])
+    return placed.select(F.col("position").cast("int").alias("position"), *report.columns)
+
+
 def all_reports(scored: DataFrame) -> dict[str, DataFrame]:
     """The five reports by long-form name."""
     return {

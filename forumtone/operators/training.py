@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumtone.operators import prepare
+from forumtone.operators.running import running_totals
 
 MAX_ITER = 10
 REG_PARAM = 1.0
@@ -72,6 +73,23 @@ def exact_auc(scored: DataFrame, score: str = "score", label: str = "label",
     return spark.createDataFrame(found, counts.schema.add("auc", "double"))
 
 
+def cutoffs(rows: DataFrame) -> DataFrame:
+    """For each head and distinct margin among (head, margin, label) rows, a
+    cut-off just below it: the rows flagged, those of them with label 1, and
+    precision and recall (NULL without positives).
+
+    Equal margins are counted first; the running totals from the highest margin
+    down are then added up by ranges of margins.
+    """
+    each = rows.groupBy("head", "margin").agg(
+        F.count(F.lit(1)).alias("flagged"), F.count_if(F.col("label") == 1).alias("hits"))
+    totals = running_totals(each, F.desc("margin"), ["flagged", "hits"], by=["head"])
+    positives = rows.groupBy("head").agg(F.count_if(F.col("label") == 1).alias("_positives"))
+    return totals.join(F.broadcast(positives), "head").select(
+        "head", "margin", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))).alias("probability"), "flagged", "hits",
+        (F.col("hits") / F.col("flagged")).alias("precision"), F.try_divide("hits", "_positives").alias("recall"))
+
+
 def auc_value(scored: DataFrame, score: str = "score", label: str = "label") -> float | None:
     return exact_auc(scored, score, label).first()["auc"]
 

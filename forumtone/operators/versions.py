@@ -49,6 +49,13 @@ def current_comments(comment_dump: DataFrame) -> DataFrame:
     )
 
 
+def current_labelled(comment_dump: DataFrame, labels: DataFrame) -> DataFrame:
+    """Current versions of the comments that have a label row. Other comments
+    leave before the versions are compared, so only a few are shuffled."""
+    wanted = labels.select(F.col("Input_id").alias("id"))
+    return current_comments(comment_dump.join(wanted, "id", "left_semi"))
+
+
 def current_threads(thread_dump: DataFrame) -> DataFrame:
     """One current row per thread id, with all ten columns."""
     return latest_by_key(

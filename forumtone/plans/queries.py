@@ -136,8 +136,8 @@ def sample_comments(spark: SparkSession, tables_dir: str, fraction: float = 0.05
 
 
 def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labelled = prepare.labelled_rows(_current(spark, tables_dir),
-                                     tables.comment_labels(spark, tables_dir))
+    labels = tables.comment_labels(spark, tables_dir)
+    labelled = prepare.labelled_rows(versions.current_labelled(tables.comment_dump(spark, tables_dir), labels), labels)
     return prepare.split_train_test(labelled)
 
 
@@ -224,7 +224,7 @@ def share_by_story_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flair report numbered in file order (NULL place first)."""
-    return reports.numbered(share_by_flair(spark, tables_dir), "place")
+    return reports.number_ranges(share_by_flair(spark, tables_dir), "place")
 
 
 def _scored_with(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:

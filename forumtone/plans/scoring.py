@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forumtone import schemas
 from forumtone.operators import prepare, scoring, versions
-from forumtone.sources import files, storage
+from forumtone.sources import files, storage, tables
 
 SCORED_STAGE = "scored"
 
@@ -69,6 +69,13 @@ def scored_from_tables(
     )
 
 
+def scored_tables(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """All scored comments of a tables folder, with ``extra`` comment columns."""
+    return scored_from_tables(
+        tables.comment_dump(spark, tables_dir), tables.thread_dump(spark, tables_dir),
+        tables.term_weights(spark, tables_dir), tables.model_heads(spark, tables_dir), extra=extra)
+
+
 def write_scored_stage(
     spark: SparkSession,
     scored: Callable[[], DataFrame],

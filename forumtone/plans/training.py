@@ -15,7 +15,7 @@ Stages (each committed once and reused, see ``sources.storage``):
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.tuning import CrossValidatorModel
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from forumtone.functions import text
-from forumtone.operators import features, prepare, reports, training, versions
+from forumtone.operators import features, prepare, reports, scoring, training, versions
 from forumtone.plans import reporting, scoring as scoring_plan
 from forumtone.sources import storage, tables
 
@@ -46,16 +46,18 @@ def _notify(on_stage: StageHook | None, name: str, done: storage.Commit) -> None
 # -- stages ----------------------------------------------------------------
 
 def write_labelled(spark: SparkSession, comment_dump: DataFrame, labels: DataFrame,
-                   out_dir: str, on_stage: StageHook | None = None) -> storage.Commit:
-    """Labelled rows with their term lists, one per matching label row."""
+                   out_dir: str, on_stage: StageHook | None = None,
+                   sources: Mapping[str, str] | None = None) -> storage.Commit:
+    """Labelled rows with their term lists, one per matching label row.
+    ``sources`` identifies the content of both inputs, if the folder is kept."""
 
     def build(path: str) -> None:
-        rows = prepare.labelled_rows(versions.current_comments(comment_dump), labels)
+        rows = prepare.labelled_rows(versions.current_labelled(comment_dump, labels), labels)
         text.with_terms(rows).write.mode(
             "errorifexists"
         ).parquet(path)
 
-    done, _ = storage.materialize_once(spark, os.path.join(out_dir, LABELLED_STAGE), build)
+    done, _ = storage.materialize_once(spark, os.path.join(out_dir, LABELLED_STAGE), build, sources)
     _notify(on_stage, LABELLED_STAGE, done)
     return done
 
@@ -113,7 +115,7 @@ def write_head(spark: SparkSession, head: str, labelled: storage.Commit,
             rows.unpersist()
         fit.model.write().overwrite().save(os.path.join(path, "model"))
         figures = spark.createDataFrame(
-            [(head, len(vectorizer.vocabulary), fit.train_rows, fit.test_rows,
+            [(head, len(features.vocabulary_terms(vectorizer)), fit.train_rows, fit.test_rows,
               fit.cv_auc, fit.test_auc,
               [None if a is None else float(a) for a in fit.fold_auc])],
             "head string, vocabulary_size bigint, train_rows bigint, test_rows bigint, "
@@ -141,9 +143,10 @@ def head_figures(spark: SparkSession, done: storage.Commit) -> DataFrame:
 
 def train_models(spark: SparkSession, comment_dump: DataFrame, labels: DataFrame,
                  out_dir: str, on_stage: StageHook | None = None,
-                 draws: str = prepare.HASHED) -> dict[str, storage.Commit]:
+                 draws: str = prepare.HASHED,
+                 sources: Mapping[str, str] | None = None) -> dict[str, storage.Commit]:
     """Runs every training stage; returns the commits by stage name."""
-    labelled = write_labelled(spark, comment_dump, labels, out_dir, on_stage)
+    labelled = write_labelled(spark, comment_dump, labels, out_dir, on_stage, sources)
     vocabulary = write_vocabulary(spark, labelled, out_dir, on_stage)
     out = {LABELLED_STAGE: labelled, VOCABULARY_STAGE: vocabulary}
     for head in training.HEADS:
@@ -152,6 +155,22 @@ def train_models(spark: SparkSession, comment_dump: DataFrame, labels: DataFrame
     return out
 
 
+def saved_models(spark: SparkSession, out_dir: str) -> dict[str, storage.Commit]:
+    """The newest vocabulary and heads that an earlier run saved in a folder."""
+    found = {name: storage.latest_commit(spark, os.path.join(out_dir, name))
+             for name in (VOCABULARY_STAGE, *map(_model_stage, training.HEADS))}
+    missing = sorted(name for name, done in found.items() if done is None)
+    if missing:
+        raise FileNotFoundError(f"no finished {', '.join(missing)} in {out_dir}")
+    return found
+
+
+def load_models(commits: dict[str, storage.Commit]) -> tuple[CountVectorizerModel, dict[str, CrossValidatorModel]]:
+    """The saved vectoriser and both heads."""
+    return load_vectorizer(commits[VOCABULARY_STAGE]), {
+        h: load_head(commits[_model_stage(h)]) for h in training.HEADS}
+
+
 def training_summary(spark: SparkSession, commits: dict[str, storage.Commit]) -> DataFrame:
     parts = [head_figures(spark, commits[_model_stage(h)]) for h in training.HEADS]
     out = parts[0]
@@ -181,32 +200,31 @@ def score_with_heads(comments: DataFrame, vectorizer: CountVectorizerModel,
 def scored_with_trained(comment_dump: DataFrame, thread_dump: DataFrame,
                         vectorizer: CountVectorizerModel,
                         heads: dict[str, CrossValidatorModel], fraction: float = 1.0,
-                        draws: str = prepare.HASHED) -> DataFrame:
+                        draws: str = prepare.HASHED, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The scored table with trained heads; ``extra`` comment columns or
+    probabilities follow its ten columns."""
     c = versions.current_comments(comment_dump).select(
         "id", "body", "created_utc", "author_flair_text", "link_id", "score"
     )
     c = prepare.scorable(prepare.sample_comments(c, fraction, draws=draws))
     c = score_with_heads(c, vectorizer, heads)
     joined = prepare.join_comment_thread(c, versions.current_threads(thread_dump))
-    return scoring_plan.project_scored(joined)
+    return scoring_plan.project_scored(joined, extra)
 
 
 def run_trained_scoring(spark: SparkSession, comment_dump: DataFrame, thread_dump: DataFrame,
                         commits: dict[str, storage.Commit], out_dir: str,
                         fraction: float = 1.0,
                         on_stage: StageHook | None = None,
-                        draws: str = prepare.HASHED) -> storage.Commit:
+                        draws: str = prepare.HASHED,
+                        sources: Mapping[str, str] | None = None) -> storage.Commit:
     """Scores with the saved vocabulary and heads, loaded from their paths."""
-    vocabulary = commits[VOCABULARY_STAGE]
-    models = {h: commits[_model_stage(h)] for h in training.HEADS}
 
     def scored() -> DataFrame:
-        vectorizer = load_vectorizer(vocabulary)
-        heads = {h: load_head(c) for h, c in models.items()}
-        return scored_with_trained(comment_dump, thread_dump, vectorizer, heads, fraction, draws)
+        return scored_with_trained(comment_dump, thread_dump, *load_models(commits), fraction, draws)
 
-    inputs = {"vocabulary": vocabulary.token, "fraction": repr(float(fraction)), "draws": draws}
-    inputs.update({f"model_{h}": c.token for h, c in models.items()})
+    inputs = {"vocabulary": commits[VOCABULARY_STAGE].token, "fraction": repr(float(fraction)), "draws": draws}
+    inputs |= {f"model_{h}": commits[_model_stage(h)].token for h in training.HEADS} | dict(sources or {})
     done, _ = scoring_plan.write_scored_stage(spark, scored, out_dir, inputs, on_stage)
     return done
 
@@ -214,16 +232,31 @@ def run_trained_scoring(spark: SparkSession, comment_dump: DataFrame, thread_dum
 def run_end_to_end(spark: SparkSession, comment_dump: DataFrame, thread_dump: DataFrame,
                    labels: DataFrame, out_dir: str,
                    on_stage: StageHook | None = None, fraction: float = 1.0,
-                   draws: str = prepare.HASHED) -> DataFrame:
+                   draws: str = prepare.HASHED,
+                   sources: Mapping[str, str] | None = None) -> DataFrame:
     """Train, score a ``fraction`` of the joined comments (all by default)
     with the trained heads, report."""
-    commits = train_models(spark, comment_dump, labels, out_dir, on_stage, draws)
-    scored = run_trained_scoring(spark, comment_dump, thread_dump, commits, out_dir, fraction,
-                                 on_stage, draws)
+    scored = run_training_and_scoring(spark, comment_dump, thread_dump, labels, out_dir, on_stage,
+                                      fraction, draws, sources)
     reporting.write_reports(spark, scored, out_dir, on_stage)
     return reporting.report_rows(spark, scored)
 
 
+def run_training_and_scoring(spark: SparkSession, comment_dump: DataFrame, thread_dump: DataFrame,
+                             labels: DataFrame, out_dir: str,
+                             on_stage: StageHook | None = None, fraction: float = 1.0,
+                             draws: str = prepare.HASHED,
+                             sources: Mapping[str, str] | None = None) -> storage.Commit:
+    """The stages up to the scored table. Training depends on comments and
+    labels, scoring on comments and threads, so a change of one input redoes
+    only what was built on it."""
+    of = lambda *names: {n: v for n, v in (sources or {}).items() if n in names}
+    commits = train_models(spark, comment_dump, labels, out_dir, on_stage, draws,
+                           of("comment_dump", "comment_labels"))
+    return run_trained_scoring(spark, comment_dump, thread_dump, commits, out_dir, fraction,
+                               on_stage, draws, of("comment_dump", "thread_dump"))
+
+
 # -- named jobs over a tables folder ---------------------------------------
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -239,7 +272,7 @@ def train_sentiment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _labelled_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     comment_dump, labels = _inputs(spark, tables_dir)
-    rows = prepare.labelled_rows(versions.current_comments(comment_dump), labels)
+    rows = prepare.labelled_rows(versions.current_labelled(comment_dump, labels), labels)
     return text.with_terms(rows)
 
 
@@ -309,7 +342,7 @@ def _train_dir(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, di
 def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficient per head and vocabulary term, plus the intercept."""
     _, commits = _train_dir(spark, tables_dir, "logistic")
-    vocab = load_vectorizer(commits[VOCABULARY_STAGE]).vocabulary
+    vocab = features.vocabulary_terms(load_vectorizer(commits[VOCABULARY_STAGE]))
     rows = []
     for h in training.HEADS:
         model = load_head(commits[_model_stage(h)])
@@ -334,8 +367,7 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classifier_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of the reloaded heads on every labelled comment."""
     out, commits = _train_dir(spark, tables_dir, "classifier")
-    vectorizer = load_vectorizer(commits[VOCABULARY_STAGE])
-    heads = {h: load_head(commits[_model_stage(h)]) for h in training.HEADS}
+    vectorizer, heads = load_models(commits)
     labelled = read_labelled(spark, commits[LABELLED_STAGE]).select("id", "body").dropDuplicates(["id"])
     scored = score_with_heads(labelled, vectorizer, heads)
     return scored.select(
@@ -354,12 +386,16 @@ def score_comments_trained(spark: SparkSession, tables_dir: str,
     return scoring_plan.read_scored(spark, done)
 
 
-def sentiment_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train, score and report in one run from the raw tables."""
-    out = storage.fresh_dir(spark, "end-to-end")
+def sentiment_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train, score and report in one run from the raw tables.
+
+    With the same ``out_dir`` again, finished stages are reused as long as the
+    files of their input tables are the same; a stopped run goes on where it was.
+    """
+    sources = tables.fingerprints(spark, tables_dir, "comment_dump", "thread_dump", "comment_labels")
     return run_end_to_end(spark, tables.comment_dump(spark, tables_dir),
-                          tables.thread_dump(spark, tables_dir),
-                          tables.comment_labels(spark, tables_dir), out)
+                          tables.thread_dump(spark, tables_dir), tables.comment_labels(spark, tables_dir),
+                          storage.job_dir(spark, "end-to-end", out_dir), sources=sources)
 
 
 def original_unseeded_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,8 +422,7 @@ def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     thread_dump = tables.thread_dump(spark, tables_dir)
     out = storage.fresh_dir(spark, "drift")
     commits = train_models(spark, comment_dump, labels, out)
-    vectorizer = load_vectorizer(commits[VOCABULARY_STAGE])
-    heads = {h: load_head(commits[_model_stage(h)]) for h in training.HEADS}
+    vectorizer, heads = load_models(commits)
     trained = scored_with_trained(comment_dump, thread_dump, vectorizer, heads)
     weighted = scoring_plan.scored_from_tables(
         comment_dump, thread_dump, tables.term_weights(spark, tables_dir),
@@ -412,28 +447,67 @@ def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def evaluate_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact AUC of each stand-in head over the labelled rows."""
-    from forumtone.operators import scoring
-
+def labelled_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(head, margin, label) of the weight-table heads, one row per head and
+    label row that reaches a comment. Only labelled comments are scored."""
     comment_dump, labels = _inputs(spark, tables_dir)
     heads = scoring.read_heads(tables.model_heads(spark, tables_dir))
-    current = versions.current_comments(comment_dump).select("id", "body")
-    # only comments that carry a label are scored
-    has_label = current.join(labels.select("Input_id"), F.col("id") == F.col("Input_id"),
-                             "left_semi")
-    margins = scoring.with_margins(has_label, tables.term_weights(spark, tables_dir), heads)
+    current = versions.current_labelled(comment_dump, labels).select("id", "body")
+    margins = scoring.with_margins(current, tables.term_weights(spark, tables_dir), heads)
     labelled = prepare.labelled_rows(current, labels).select("id", "pos_label", "neg_label")
-    joined = labelled.join(margins.drop("body"), "id", "inner")
     per_head = F.explode(F.array(*[
         F.struct(
-            F.lit(h.name).alias("head"),
-            scoring.probability(F.col(f"{h.name}_margin")).alias("score"),
+            F.lit(h.name).alias("head"), F.col(f"{h.name}_margin").alias("margin"),
             F.col("pos_label" if h.name == "pos" else "neg_label").alias("label"),
         )
         for h in heads
     ])).alias("h")
-    stacked = joined.select(per_head).select("h.head", "h.score", "h.label")
-    out = training.exact_auc(stacked, by=("head",))
-    return out
+    return labelled.join(margins.drop("body"), "id").select(per_head).select("h.*")
 
+
+def evaluate_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact AUC of each weight-table head over the labelled rows."""
+    rows = labelled_margins(spark, tables_dir)
+    score = scoring.probability(F.col("margin")).alias("score")
+    return training.exact_auc(rows.select("head", score, "label"), by=("head",))
+
+
+def cutoff_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every possible cut-off of each head would flag among the labelled
+    comments, to choose cut-offs from evidence."""
+    return training.cutoffs(labelled_margins(spark, tables_dir))
+
+
+def accuracy_on_review_labels(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The trained heads against a second label set, on comments without a
+    label in the first one: neither vocabulary nor training has seen them."""
+    comment_dump, labels = _inputs(spark, tables_dir)
+    commits = train_models(spark, comment_dump, labels, storage.job_dir(spark, "review", out_dir),
+                           sources=tables.fingerprints(spark, tables_dir, "comment_dump", "comment_labels"))
+    review = tables.review_labels(spark, tables_dir).join(labels.select("Input_id"), "Input_id", "left_anti")
+    return accuracy(versions.current_labelled(comment_dump, review), review, *load_models(commits))
+
+
+def accuracy(current: DataFrame, review: DataFrame, vectorizer: CountVectorizerModel,
+             heads: dict[str, CrossValidatorModel]) -> DataFrame:
+    """Per head: how many of the labelled rows it flags, and how rightly."""
+    predicted = score_with_heads(current.select("id", "body"), vectorizer, heads).drop("body")
+    rows = prepare.labelled_rows(current, review).join(predicted, "id")
+    per_head = F.explode(F.array(*[
+        F.struct(F.lit(h).alias("head"), F.col(h).alias("flag"), F.col(f"{h}_probability").alias("score"),
+                 F.col(f"{h}_label").alias("label"))
+        for h in heads
+    ])).alias("h")
+    rows = storage.stage(rows.select(per_head).select("h.*"), "review-scores")
+    flagged, positive = F.col("flag") == 1, F.col("label") == 1
+    counts = rows.groupBy("head").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.count_if(positive).alias("positives"),
+        F.count_if(flagged).alias("flagged"), F.count_if(flagged & positive).alias("hits"))
+    # Both heads are listed even if there are no rows to test on.
+    listed = review.sparkSession.createDataFrame([(h,) for h in heads], "head string")
+    areas = training.exact_auc(rows, by=("head",)).select("head", "auc")
+    figures = listed.join(counts, "head", "left").join(areas, "head", "left").fillna(
+        0, ["test_rows", "positives", "flagged", "hits"])
+    return figures.select(
+        "head", "test_rows", "positives", "flagged", "hits",
+        F.try_divide("hits", "flagged").alias("precision"), F.try_divide("hits", "positives").alias("recall"), "auc")

@@ -121,6 +121,7 @@ TABLE_SCHEMAS = {
     "comment_dump": COMMENT_DUMP,
     "thread_dump": THREAD_DUMP,
     "comment_labels": COMMENT_LABELS,
+    "review_labels": COMMENT_LABELS,
     "comment_lines": COMMENT_LINES,
     "term_weights": TERM_WEIGHTS,
     "model_heads": MODEL_HEADS,

@@ -25,7 +25,8 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER_PREFIX = "commit-"
 ATTEMPT_PREFIX = "attempt-"
@@ -156,3 +157,27 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run below the shared work root."""
     return os.path.join(work_root(spark), "forumtone-runs", f"{name}-{uuid.uuid4().hex}")
 
+
+
+def job_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """The folder of a job's stages: ``out_dir``, where a rerun finds what an
+    earlier run finished, or a new one."""
+    return out_dir or fresh_dir(spark, name)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Writes an intermediate table to a new folder under the shared work root
+    and reads it back, which cuts its lineage: a lost executor costs no rebuild
+    of what came before."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Identifies the content of a file or folder by the names, sizes and times
+    of its files, without reading them."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    each = F.xxhash64("path", "length", "modificationTime")
+    found = listed.agg(F.count(F.lit(1)), F.bit_xor(each), F.sum(F.col("length"))).first()
+    return "-".join(str(value) for value in found)

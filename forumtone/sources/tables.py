@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from forumtone import schemas
+from forumtone.sources import storage
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -63,3 +64,13 @@ def term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_heads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_heads")
+
+
+def review_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "review_labels")
+
+
+def fingerprints(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, str]:
+    """What each input table consists of now, for stages that are reused only
+    while their input is the same."""
+    return {name: storage.fingerprint(spark, table_path(tables_dir, name)) for name in names}
