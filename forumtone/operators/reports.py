@@ -136,6 +136,23 @@ def long_form(reports: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def counted_reports(scored: DataFrame) -> DataFrame:
+    """The five reports in long form with ``comments``, the size of each group."""
+    keys = {
+        "day": utc_date(F.col("created_utc")), "flair": F.col("author_flair_text"),
+        "comment_score": F.col("comment_score"), "story_score": F.col("story_score"),
+    }
+    parts = [
+        scored.groupBy(keys[name].cast("string").alias("key")).agg(F.count(F.lit(1)).alias("comments"), *shares())
+        .select(F.lit(name).alias("report"), "key", "comments", "percent_pos", "percent_neg")
+        for name, _, key in REPORTS if key]
+    overall = scored.agg(F.count(F.lit(1)).alias("comments"), *shares()).select(
+        F.lit("overall").alias("report"), F.lit(None).cast("string").alias("key"), "comments", "percent_pos", "percent_neg")
+    for each in parts:
+        overall = overall.unionByName(each)
+    return overall
+
+
 # Cells of the two-head cross tabulation, in report order.
 OVERLAP_CELLS = ("both", "pos_only", "neg_only", "neither")
 

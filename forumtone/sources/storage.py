@@ -11,7 +11,8 @@ A stage is finished when a marker exists whose recorded inputs equal the
 current inputs. A stopped run leaves an attempt without a marker, which is
 ignored and rebuilt; when an upstream stage is rebuilt, every stage built
 from it sees different inputs and is rebuilt too. Nothing is deleted or
-overwritten, so a committed result never changes under a reader, and all
+overwritten, so a committed result never changes under a reader, (only
+``empty_own`` clears a replaced table of the same run, on request), and all
 paths work on any Hadoop-compatible file system.
 """
 
@@ -31,6 +32,9 @@ from pyspark.sql import functions as F
 MARKER_PREFIX = "commit-"
 ATTEMPT_PREFIX = "attempt-"
 
+# Attempt folders that this process made, the only ones it may empty.
+_made: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -130,6 +134,7 @@ def materialize_once(
     if found is not None:
         return found, False
     attempt = new_attempt()
+    _made.add(os.path.join(stage_dir, attempt))
     build(os.path.join(stage_dir, attempt))
     done = commit(spark, stage_dir, attempt, inputs)
     if on_built is not None:
@@ -137,6 +142,24 @@ def materialize_once(
     return done, True
 
 
+def superseded(spark: SparkSession, stage_dir: str) -> list[str]:
+    """Folders of a stage's finished attempts that a newer one has replaced. They
+    stay readable until their owner removes them."""
+    newest = latest_commit(spark, stage_dir)
+    found = {m["attempt"] for m in _read_markers(spark, stage_dir)} - {newest and newest.attempt}
+    return sorted(os.path.join(stage_dir, attempt) for attempt in found)
+
+
+def empty_own(spark: SparkSession, table: Commit) -> bool:
+    """Replaces a table that this run wrote by one without rows, so that its old
+    content can't be found any more. Tables of other runs are left as they are."""
+    own = any(table.path == made or table.path.startswith(made + os.sep) for made in _made)
+    if own:
+        schema = spark.read.parquet(table.path).schema
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(table.path)
+    return own
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
