@@ -94,12 +94,18 @@ def with_next(docs: DataFrame, order: str) -> DataFrame:
     inf = float("inf")
     splits = sorted({-inf, *map(float, firsts[1:]), inf})
     split = Bucketizer(splits=splits, inputCol="_key", outputCol="_range") if len(splits) > 2 else None
+    # Large numbers may be equal as doubles. They then share a range, so the order
+    # still holds, and each range begins with the least number that is in it.
     ranged = docs.withColumn("_key", F.col(order).cast("double"))
     ranged = split.transform(ranged) if split else ranged.withColumn("_range", F.lit(0.0))
     ranged = ranged.drop("_key").withColumn("_last", F.lit(False))
-    heads = ranged.where(F.col(order).isin(firsts)).withColumns({
-        "_last": F.lit(True), "_range": F.pmod(F.col("_range") - 1, F.lit(float(len(splits) - 1)))})
-    return ranged.unionByName(heads)
+    filled, line = ranged.groupBy("_range").agg(F.min(order).alias("_first")), Window.orderBy("_range")
+    before = F.coalesce(F.lag("_range").over(line), F.max("_range").over(
+        line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    heads = filled.select("_first", before.alias("_before"))
+    again = ranged.join(F.broadcast(heads), F.col(order) == F.col("_first")).withColumns(
+        {"_range": F.col("_before"), "_last": F.lit(True)}).select(ranged.columns)
+    return ranged.unionByName(again)
 
 
 def fingerprint_pairs(docs: DataFrame) -> DataFrame:

@@ -23,6 +23,16 @@ def test_edited_texts_and_likeness(spark, documents):
     assert mean("near_edited") > 0.5 > 0.2 > mean("near_next")
 
 
+def test_neighbours_of_ids_that_are_equal_as_doubles(spark):
+    ids = [2**60 + i * (i % 5 + 1) for i in range(1500)]
+    docs = spark.createDataFrame([(i, f"{i % 1000:03} text number {i} ends so") for i in set(ids)], "doc_id long, text string")
+    rows = sorted((r.doc_id, r.text) for r in docs.collect())
+    got = {r.doc_id: r.edited for r in syncmers.fingerprint_pairs(docs.repartition(7)).collect()}
+    for i, (doc, text) in enumerate(rows):
+        cut = len(text) // 4
+        assert got[doc] == text[:len(text) - cut] + rows[(i + 1) % len(rows)][1][:cut]
+
+
 def test_anchors_do_not_depend_on_their_surroundings(spark):
     passage = " ".join(f"w{i * i % 97}" for i in range(60))
     docs = spark.createDataFrame([(0, passage), (1, f"some words before {passage} and after")],
