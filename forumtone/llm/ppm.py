@@ -46,9 +46,9 @@ ORDER, SHORT = 5, 2
 _SHORT_BITS = ((1 << 8 * SHORT) - 1) << 8 * (ORDER - SHORT + 1) | 255
 #: What stands before a text: the end of another one.
 LEAD = END * (ORDER - 1) + b" "
-#: A word or window is looked up in each task, not by a join, from this share of
-#: all words or windows on: at most so many of them.
-COMMON, COMMON_WINDOWS = 1 << 17, 1 << 22
+#: The most frequent words and windows, so many at most, are looked up in each
+#: task, the others by a join.
+COMMON, COMMON_WINDOWS = 1 << 18, 1 << 19
 #: Share of the next word that a text's own words take in the end, and after how
 #: many words they take half of it.
 OWN_SHARE, OWN_HALF = 0.25, 50
@@ -124,6 +124,21 @@ def predict(windows: np.ndarray, counts: np.ndarray, lower: np.ndarray, orders:
     return lower
 
 
+def _common_from(counts: DataFrame, most: int) -> int:
+    """The count from which on at most ``most`` rows are common. Counts are looked
+    at in eight steps for each doubling."""
+    seen = F.col("learned") + F.col("other")
+    steps = counts.groupBy(F.floor(8 * F.log2(seen)).alias("step")).agg(
+        F.min(seen).alias("least"), F.count("*").alias("rows")).orderBy(F.desc("step")).collect()
+    least = 1 << 62
+    for step in steps:
+        most -= step["rows"]
+        if most < 0:
+            break
+        least = step["least"]
+    return least
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words of each batch of (learn, text), counted over the task. A word of
     other texts comes with 0 in ``learned``."""
@@ -364,20 +379,18 @@ def score_documents(spark: SparkSession, docs: DataFrame, learn: Column) -> Data
         "ppm-words",
     )
     count = F.col("learned") + F.col("other")
-    total, distinct, everything = words.agg(
-        F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0),
-        F.coalesce(F.sum(count), F.lit(0))).first()
+    total, distinct = words.agg(
+        F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0)).first()
     windows, escapes = score_windows(spark, texts.select("learn", "text"))
     scored = stage(
         spark,
         score_endings(spark, words, windows, escapes)
         .select("word", (F.col("learned") > 0).cast("int").alias("known"),
                 F.log10(F.col("learned") + 1).alias("base"), "score",
-                (count * COMMON >= everything).alias("common")),
+                (count >= _common_from(words, COMMON)).alias("common")),
         "ppm-scored-words",
     )
-    n_windows = windows.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
-    is_common = count * COMMON_WINDOWS >= n_windows
+    is_common = count >= _common_from(windows, COMMON_WINDOWS)
     frequent = windows.where(is_common).select("window", F.log10("p").alias("score")).orderBy("window").toArrow()
     common = spark.sparkContext.broadcast((
         {bytes(r.word): (r.known, r.base, r.score) for r in scored.where("common").toLocalIterator()},
