@@ -31,6 +31,8 @@ NUM_FOLDS = 2
 # Probability cut-offs of the two heads.
 THRESHOLDS = {"pos": 0.2, "neg": 0.25}
 HEADS = ("pos", "neg")
+# Tells MLlib that a label has two classes, even where only one occurs.
+BINARY = {"ml_attr": {"type": "binary"}}
 
 
 def logistic(threshold: float, features: str = "features", label: str = "label") -> LogisticRegression:
@@ -119,7 +121,7 @@ def head_training_set(featurised: DataFrame, head: str) -> DataFrame:
     target = "pos_label" if head == "pos" else "neg_label"
     return featurised.select(
         "id",
-        F.col(target).cast("double").alias("label"),
+        F.col(target).cast("double").alias("label", metadata=BINARY),
         "features",
         F.when(prepare.train_half(head, F.col("id")), "train").otherwise("test").alias("half"),
         prepare.fold_of(head, F.col("id"), NUM_FOLDS).alias("fold"),
@@ -140,7 +142,7 @@ def fit_head_unseeded(featurised: DataFrame, head: str) -> HeadFit:
     ``randomSplit`` and cross-validation folds under fresh seeds. The folds
     are not kept, so the mean fold AUC is MLlib's (binned) average."""
     target = "pos_label" if head == "pos" else "neg_label"
-    rows = featurised.select("id", F.col(target).cast("double").alias("label"), "features")
+    rows = featurised.select("id", F.col(target).cast("double").alias("label", metadata=BINARY), "features")
     train, test = rows.randomSplit([0.5, 0.5], seed=random.randrange(1 << 31))
     cv = _cross_validator(head, seed=random.randrange(1 << 31))
     model = cv.fit(train)
