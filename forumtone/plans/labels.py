@@ -1,4 +1,5 @@
-"""From raw hand labels to one trusted label for each comment."""
+"""From raw hand labels to one trusted label for each comment, and which
+comments to label next."""
 
 from __future__ import annotations
 
@@ -8,6 +9,9 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumtone.functions import text
+from forumtone.operators import training, versions
+from forumtone.plans import training as models
 from forumtone.sources import storage, tables
 
 UNKNOWN_COMMENT, BAD_VALUE, TIED = "unknown_comment", "bad_value", "tied"
@@ -76,3 +80,38 @@ def clean_label_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = clean_labels(spark, tables.comment_labels(spark, tables_dir), tables.comment_dump(spark, tables_dir),
                            storage.fresh_dir(spark, "labels"))
     return spark.read.parquet(os.path.join(written, "clean"))
+
+
+# -- what to label next ------------------------------------------------------
+
+def least_sure(scored: DataFrame, labelled: DataFrame, k: int) -> DataFrame:
+    """The ``k`` comments with the smallest distance of a head's probability to its
+    cut-off, no text twice and none that was labelled before.
+
+    scored: ``id``, ``body`` and both probabilities; labelled: ``body``. Equal texts
+    are reduced to their smallest id within each task first, so a text that was
+    posted a million times costs one row for each.
+    """
+    clean = text.clean_text(text.tokens("body"))
+    distances = [F.abs(F.col(f"{h}_probability") - cut) for h, cut in training.THRESHOLDS.items()]
+    texts = scored.where(~F.col("body").isin("[deleted]", "[removed]")).withColumn("_text", clean).where("_text <> ''")
+    best = F.min(F.struct("id", "body", "pos_probability", "neg_probability", F.least(*distances).alias("gap")))
+    known = labelled.select(clean.alias("_text")).distinct()
+    chosen = texts.groupBy("_text").agg(best.alias("c")).join(known, "_text", "left_anti").select("c.*").orderBy(
+        "gap", "id").limit(k)
+    place = F.row_number().over(Window.orderBy("gap", "id"))  # over k rows
+    return chosen.select(place.alias("position"), *chosen.columns)
+
+
+def next_comments_to_label(spark: SparkSession, tables_dir: str, k: int = 1000,
+                           models_dir: str | None = None) -> DataFrame:
+    """The comments about which the trained heads are least sure. Heads come from
+    ``models_dir`` or are trained."""
+    comments, labels = tables.comment_dump(spark, tables_dir), tables.comment_labels(spark, tables_dir)
+    if models_dir is None:
+        models_dir = storage.fresh_dir(spark, "label-models")
+        models.train_models(spark, comments, labels, models_dir)
+    probabilities = tuple(f"{h}_probability" for h in training.HEADS)
+    scored = models.scored_with_trained(comments, tables.thread_dump(spark, tables_dir),
+                                        *models.load_models(models.saved_models(spark, models_dir)), extra=probabilities)
+    return least_sure(scored.select("id", "body", *probabilities), versions.current_labelled(comments, labels), k)
