@@ -447,7 +447,7 @@ def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def labelled_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _labelled_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(head, margin, label) of the weight-table heads, one row per head and
     label row that reaches a comment. Only labelled comments are scored."""
     comment_dump, labels = _inputs(spark, tables_dir)
@@ -467,7 +467,7 @@ def labelled_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact AUC of each weight-table head over the labelled rows."""
-    rows = labelled_margins(spark, tables_dir)
+    rows = _labelled_margins(spark, tables_dir)
     score = scoring.probability(F.col("margin")).alias("score")
     return training.exact_auc(rows.select("head", score, "label"), by=("head",))
 
@@ -475,7 +475,7 @@ def evaluate_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cutoff_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every possible cut-off of each head would flag among the labelled
     comments, to choose cut-offs from evidence."""
-    return training.cutoffs(labelled_margins(spark, tables_dir))
+    return training.cutoffs(_labelled_margins(spark, tables_dir))
 
 
 def accuracy_on_review_labels(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

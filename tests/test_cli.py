@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from forumtone import __main__ as cli
 
 
@@ -19,3 +21,9 @@ def test_runs_a_job_into_a_folder(spark, sf001, tmp_path):
     from forumtone.plans import queries
 
     assert back == queries.share_overall(spark, sf001).collect()
+
+
+def test_jobs_without_stages_refuse_a_folder_for_them(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["share_overall", "/tables", "--stages", "/stages"])
+    assert "keeps no stages" in capsys.readouterr().err
