@@ -49,11 +49,11 @@ class OpenSequences:
             self.next += 1
         left = space - length
         if left:
-            if self.open == self.most_open:
-                self._take((self.spaces & -self.spaces).bit_length() - 1)
             self.by_space[left].append(sequence)
             self.spaces |= 1 << left
             self.open += 1
+            if self.open > self.most_open:  # the new one may be the fullest itself
+                self._take((self.spaces & -self.spaces).bit_length() - 1)
         return sequence, self.size - space
 
 

@@ -121,7 +121,9 @@ def judge(spark: SparkSession, docs: DataFrame, host: str, keep_text: bool = Tru
     measured = measured.drop("host_failure_rate", "kept", *([] if keep_text else ["text"]))
     measured = stage(spark, measured, "quality-measures")
     rates = host_rates(measured.select(F.col(host).alias("host"), "base_failed"))
-    rates = rates.select(F.col("host").alias("_host"), "host_failure_rate")
+    # Once written, the rates have a known size: while they are small, the
+    # planner sends them to the texts, which then stay where they are.
+    rates = stage(spark, rates.select(F.col("host").alias("_host"), "host_failure_rate"), "host-rates")
     judged = measured.join(rates, F.col(host).eqNullSafe(F.col("_host")), "left").drop("_host")
     poor = F.col("host_failure_rate") >= POOR_RATE
     return judged.withColumn("kept", ~F.col("base_failed") & ~(poor & strict_failed()))

@@ -23,6 +23,7 @@ All integers are little-endian. Symbols below ``base`` are token ids; symbol
 
 from __future__ import annotations
 
+import heapq
 import struct
 import zlib
 from collections.abc import Iterator
@@ -43,65 +44,79 @@ SHARD_IDS = 1 << 21
 LEAST = 16
 
 
-def _frequent_pairs(symbols: np.ndarray, ends: np.ndarray, bar: int | None) -> tuple[np.ndarray, int]:
-    """Codes (left << 32 | right) of the pairs that occur ``bar`` times, none of
-    which begins with a symbol that another one ends with. If there are none,
-    the bar is lowered by halves, to LEAST in the end. Returns the bar too."""
-    codes = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-    codes = codes[~ends[:-1]]
-    # A pair is at most as frequent as its slot, so rare slots need no sorting.
-    slot = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int32)
-    filled = np.bincount(slot, minlength=1 << 20)
-    bar = max(LEAST, min(bar or len(symbols), int(filled.max())))
-    while True:
-        pairs, counts = np.unique(codes[filled[slot] >= bar], return_counts=True)
-        pairs, counts = pairs[counts >= bar], counts[counts >= bar]
-        if len(pairs) or bar == LEAST:
-            break
-        bar = max(LEAST, bar // 2)
-    firsts, seconds, chosen = set(), set(), []
-    for code in pairs[np.argsort(-counts, kind="stable")].tolist():
-        a, b = code >> 32, code & 0xFFFFFFFF
-        if a not in seconds and b not in firsts and (a != b or a not in firsts and a not in seconds):
-            firsts.add(a)
-            seconds.add(b)
-            chosen.append(code)
-    return np.array(sorted(chosen), np.uint64), bar
+def _groups(codes: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(code, its places in order) of the codes that occur LEAST times or more."""
+    if len(codes) < LEAST:
+        return
+    order = codes.argsort(kind="stable")
+    codes = codes[order]
+    begins = codes[:1 - LEAST]
+    often = begins[begins == codes[LEAST - 1:]]
+    if len(often):
+        often = often[np.append(True, often[1:] != often[:-1])]
+        starts, stops = codes.searchsorted(often), codes.searchsorted(often, "right")
+        for code, start, stop in zip(often.tolist(), starts.tolist(), stops.tolist()):
+            yield code, places[order[start:stop]]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, base: int):
     """Grammar of an id array, in which no pair occurs LEAST times any more;
     ``ends`` marks the last id of each document.
-    Returns symbols, ends, and left, right and expanded length of each rule."""
-    symbols, lefts, rights = ids.astype(np.uint32), [], []
-    expands, bar = np.empty(0, np.int64), None
-    while len(symbols) > 1:
-        chosen, bar = _frequent_pairs(symbols, ends, bar)
-        if not len(chosen):
-            break
-        left, right = (chosen >> np.uint64(32)).astype(np.uint32), chosen.astype(np.uint32)
-        first = np.zeros(base + len(expands), bool)
-        first[left] = True
-        at = np.flatnonzero(first[symbols[:-1]] & ~ends[:-1])
-        codes = (symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1]
-        rule = np.searchsorted(chosen, codes)
-        hit = chosen[np.minimum(rule, len(chosen) - 1)] == codes
-        at, rule = at[hit], rule[hit]
-        # Only pairs of one symbol overlap, in a run of it: every other one counts.
-        count = np.arange(len(at))
-        begin = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, count, 0))
-        at, rule = at[(count - begin) % 2 == 0], rule[(count - begin) % 2 == 0]
-        symbols[at] = base + len(expands) + rule
-        keep = np.ones(len(symbols), bool)
-        keep[at + 1] = False
-        ends[at] = ends[at + 1]
-        symbols, ends = symbols[keep], ends[keep]
-        size = np.concatenate([np.ones(base, np.int64), expands])
-        expands = np.concatenate([expands, size[left] + size[right]])
-        lefts.append(left)
-        rights.append(right)
-    join = lambda parts: np.concatenate(parts) if parts else np.empty(0, np.uint32)
-    return symbols, ends, join(lefts), join(rights), expands
+    Returns symbols, ends, and left, right and expanded length of each rule.
+
+    The most frequent pair is replaced first. All places of a pair arise at
+    once, when the newer of its symbols does, and can only become fewer. So
+    pairs are counted where symbols have changed, never over the whole shard,
+    and a pair that is rare at first is forgotten.
+    """
+    none = len(ids)  # stands for the neighbour beyond either end of a document
+    symbols = np.append(ids, 0).astype(np.int64)
+    after, before = np.arange(1, none + 2, dtype=np.int32), np.arange(-1, none, dtype=np.int32)
+    last = np.flatnonzero(ends)
+    before[last + 1], after[last], before[0] = none, none, none
+    size, lefts, rights = [1] * base, [], []
+
+    inner = np.flatnonzero(~ends)
+    codes = symbols[inner] << 32 | symbols[inner + 1]
+    # A pair is at most as frequent as its slot, so rare slots need no sorting.
+    slot = (codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int32)
+    often = np.bincount(slot, minlength=1 << 20)[slot] >= LEAST
+    waiting = [(-len(places), code, places) for code, places in _groups(codes[often], inner[often])]
+    heapq.heapify(waiting)
+    while waiting:
+        count, code, at = heapq.heappop(waiting)
+        a, b = code >> 32, code & 0xFFFFFFFF
+        following = after[at]
+        alive = at = at[(symbols[at] == a) & (symbols[following] == b) & (following != none)]
+        if len(at) < LEAST:
+            continue
+        if a == b:  # such pairs overlap in a run of the symbol: every other one counts
+            number = np.arange(len(at))
+            begin = np.maximum.accumulate(np.where(before[at] != np.roll(at, 1), number, 0))
+            at = at[(number - begin) % 2 == 0]
+        if waiting and len(at) < -waiting[0][0]:
+            heapq.heappush(waiting, (-len(at), code, alive))
+            continue
+        rule = base + len(lefts)
+        lefts.append(a)
+        rights.append(b)
+        size.append(size[a] + size[b])
+        gone = after[at]
+        following = after[gone]
+        symbols[at], symbols[gone] = rule, -1
+        after[at] = following
+        inside = following != none
+        before[following[inside]] = at[inside]
+        previous = before[at]
+        previous = previous[previous != none]
+        previous = previous[symbols[previous] != rule]  # those pairs are among the next
+        for codes, places in ((symbols[previous] << 32 | rule, previous),
+                              (rule << 32 | symbols[following[inside]], at[inside])):
+            for code, found in _groups(codes, places):
+                heapq.heappush(waiting, (-len(found), code, found))
+    kept = np.flatnonzero(symbols[:none] >= 0)
+    return (symbols[kept].astype(np.uint32), after[kept] == none, np.array(lefts, np.uint32),
+            np.array(rights, np.uint32), np.array(size[base:], np.int64))
 
 
 def expand(symbols: np.ndarray, left, right, expands, base: int) -> np.ndarray:
@@ -186,6 +201,20 @@ def read_shard(row: dict) -> Iterator[tuple[int | None, np.ndarray]]:
         yield None if missing else doc, ids[start:stop]
 
 
+def read_document(row: dict, number: int) -> np.ndarray:
+    """The ids of one document of a shard, by its place there from 0. Only its
+    own symbols are expanded."""
+    counts = np.frombuffer(row["doc_symbols"], "<i8")
+    stop = int(counts[:number + 1].sum())
+    symbols = np.frombuffer(row["symbols"], f"<u{row['width']}")[stop - int(counts[number]):stop].astype(np.int64)
+    left, right = (np.frombuffer(row[n], "<u4") for n in ("left", "right"))
+    while len(at := np.flatnonzero(symbols >= row["base"])):
+        rules = symbols[at] - row["base"]
+        symbols[at] = left[rules]
+        symbols = np.insert(symbols, at + 1, right[rules])
+    return symbols.astype("<u4")
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of the files: doc_id, start (ids of all documents
     before it), n_tokens, and ids_crc32 over its decoded 32-bit ids."""

@@ -73,10 +73,29 @@ def test_packing(texts, ids_of):
     assert len(sequences) <= total / 1024 * 1.05 + 3
 
 
+@pytest.mark.parametrize("most_open", [1, 2, 7])
+def test_pieces_go_to_the_best_fit_and_the_fullest_closes(most_open):
+    sequences, free = packing.OpenSequences(100, most_open), {}
+    for number, length in enumerate(np.random.default_rng(3).integers(1, 101, 500).tolist()):
+        best = min((space for space in free.values() if space >= length), default=None)
+        sequence, offset = sequences.place(length)
+        assert free.get(sequence) == best, number
+        assert offset == (0 if best is None else 100 - best)
+        free.pop(sequence, None)
+        if offset + length < 100:
+            free[sequence] = 100 - offset - length
+        if len(free) > most_open:  # of equally full ones, the last to become so closes
+            fullest = min(free.values())
+            del free[[s for s, space in free.items() if space == fullest][-1]]
+
+
 def test_token_files(spark, texts, ids_of):
     path = storage.fresh_dir(spark, "token-files")
     token_files.write_token_files(texts, path, tokenizer_file("byte_bpe_50k.json"), shard_ids=30_000)
     assert spark.read.parquet(path).where("length(left) > 0").count()  # rules were found
+    for shard in spark.read.parquet(path).collect():
+        for number, (_, ids) in enumerate(token_files.read_shard(shard.asDict())):
+            assert (token_files.read_document(shard.asDict(), number) == ids).all()
     got, start = {r.doc_id: r for r in token_files.read_token_files(spark, path).collect()}, 0
     for doc, text in sorted(texts.collect()):
         ids = ids_of(text)
