@@ -23,10 +23,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from forumtone.plans import (
-    discussion, estimates, feed, handover, history, labels, quality, queries, terms, training, upkeep,
+    discussion, estimates, feed, handover, history, labels, quality, queries, terms, topics,
+    training, upkeep,
 )
 
-JOB_MODULES = (queries, training, feed, quality, discussion, estimates, handover, history, labels, terms, upkeep)
+JOB_MODULES = (queries, training, feed, quality, discussion, estimates, handover, history, labels, terms, topics,
+               upkeep)
 
 
 def _is_job(module, name: str, f) -> bool:

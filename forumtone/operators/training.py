@@ -35,10 +35,19 @@ HEADS = ("pos", "neg")
 BINARY = {"ml_attr": {"type": "binary"}}
 
 
-def logistic(threshold: float, features: str = "features", label: str = "label") -> LogisticRegression:
+@dataclass(frozen=True)
+class Setting:
+    """How a head is fitted: on standardised features or not, and its L2 penalty."""
+
+    standardised: bool = True
+    reg_param: float = REG_PARAM
+
+
+def logistic(threshold: float, features: str = "features", label: str = "label",
+             setting: Setting = Setting()) -> LogisticRegression:
     return LogisticRegression(
-        featuresCol=features, labelCol=label, maxIter=MAX_ITER, regParam=REG_PARAM,
-        elasticNetParam=0.0, tol=TOLERANCE, standardization=True, fitIntercept=True,
+        featuresCol=features, labelCol=label, maxIter=MAX_ITER, regParam=setting.reg_param,
+        elasticNetParam=0.0, tol=TOLERANCE, standardization=setting.standardised, fitIntercept=True,
         threshold=threshold,
     )
 
@@ -128,9 +137,9 @@ def head_training_set(featurised: DataFrame, head: str) -> DataFrame:
     )
 
 
-def _cross_validator(head: str, **kw) -> CrossValidator:
-    lr = logistic(THRESHOLDS[head])
-    grid = ParamGridBuilder().addGrid(lr.regParam, [REG_PARAM]).build()
+def _cross_validator(head: str, setting: Setting = Setting(), **kw) -> CrossValidator:
+    lr = logistic(THRESHOLDS[head], setting=setting)
+    grid = ParamGridBuilder().addGrid(lr.regParam, [setting.reg_param]).build()
     return CrossValidator(
         estimator=lr, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(),
         numFolds=NUM_FOLDS, **kw,
@@ -153,7 +162,8 @@ def fit_head_unseeded(featurised: DataFrame, head: str) -> HeadFit:
     )
 
 
-def fit_head(featurised: DataFrame, head: str, draws: str = prepare.HASHED) -> HeadFit:
+def fit_head(featurised: DataFrame, head: str, draws: str = prepare.HASHED,
+             setting: Setting = Setting()) -> HeadFit:
     """Cross-validates and refits one head on its training half; scores the
     sub-models on their validation folds and the refit on the test half."""
     if draws == prepare.UNSEEDED:
@@ -161,7 +171,7 @@ def fit_head(featurised: DataFrame, head: str, draws: str = prepare.HASHED) -> H
     rows = head_training_set(featurised, head)
     train = rows.where(F.col("half") == "train")
     test = rows.where(F.col("half") == "test")
-    cv = _cross_validator(head, foldCol="fold", collectSubModels=True)
+    cv = _cross_validator(head, setting, foldCol="fold", collectSubModels=True)
     model = cv.fit(train)
     fold_auc = []
     for f in range(NUM_FOLDS):
@@ -177,6 +187,13 @@ def fit_head(featurised: DataFrame, head: str, draws: str = prepare.HASHED) -> H
     )
 
 
+def best_setting(found: dict[Setting, float | None]) -> Setting:
+    """The setting with the greatest cross-validated AUC; an unknown AUC ranks
+    lowest. Among equals the usual setting wins, then the one listed first."""
+    rank = lambda s: (found[s] is not None, found[s] or 0.0, s == Setting())
+    return max(found, key=rank)
+
+
 def coefficients(model: CrossValidatorModel, vocabulary: list[str]) -> list[tuple[str | None, float]]:
     """(term, coefficient) of the refitted head, and (None, intercept)."""
     best = model.bestModel

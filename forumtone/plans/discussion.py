@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumtone.operators import replies, reports, versions
+from forumtone.operators.influence import influence
 from forumtone.plans import scoring
-from forumtone.sources import tables
+from forumtone.sources import storage, tables
 
 #: Shifts within this distance of 0 come from rounding.
 ROUNDING = 1e-9
+#: Stands for the author of a comment whose account or text is gone.
+DELETED_AUTHOR = "[deleted]"
 
 
 def sentiment_by_reply_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,3 +82,41 @@ def shifts_by_day(scored: DataFrame, days: int = 7) -> DataFrame:
 def sentiment_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a community's sentiment departs from its preceding week."""
     return shifts_by_day(scoring.scored_tables(spark, tables_dir, extra=("forum",)))
+
+
+def reply_links(comments: DataFrame, scored: DataFrame) -> DataFrame:
+    """Who answers whom, leaving out unknown authors and answers to oneself: one
+    row for each pair of ``replier`` and ``author``, with the ``replies``, how
+    many of them are scored, and the sums of their predictions.
+
+    comments: unique id, parent_id and author. scored: unique id, pos and neg.
+    """
+    known = comments.where(F.col("author") != DELETED_AUTHOR)
+    answers = known.select("id", replies.parent_comment(F.col("parent_id")).alias("_above"),
+                           F.col("author").alias("replier")).where("_above is not null")
+    # One row per answered comment and replier, so a comment that millions answer is joined in small pieces.
+    per_parent = answers.join(scored.select("id", "pos", "neg"), "id", "left").groupBy("_above", "replier").agg(
+        F.count(F.lit(1)).alias("replies"), F.count("pos").alias("scored"),
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    answered = known.select(F.col("id").alias("_above"), "author")
+    return per_parent.join(answered, "_above").where(F.col("replier") != F.col("author")).groupBy(
+        "replier", "author").agg(*[F.sum(c).alias(c) for c in ("replies", "scored", "pos", "neg")])
+
+
+def authors_by_influence(links: DataFrame) -> DataFrame:
+    """Each author with the replies received, from how many authors, their
+    influence, and the shares among the scored replies."""
+    received = links.groupBy("author").agg(
+        F.sum("replies").alias("replies"), F.count(F.lit(1)).alias("repliers"),
+        *[(100.0 * F.try_divide(F.sum(c), F.sum("scored"))).alias(f"percent_{c}") for c in ("pos", "neg")])
+    return influence(links).join(received, "author", "left").select(
+        "author", F.coalesce("replies", F.lit(0)).alias("replies"), F.coalesce("repliers", F.lit(0)).alias("repliers"),
+        "influence", "percent_pos", "percent_neg")
+
+
+def influential_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The authors around whom discussion turns, and whether the replies that
+    they draw are positive or negative."""
+    comments = versions.current_comments(tables.comment_dump(spark, tables_dir)).select("id", "parent_id", "author")
+    links = reply_links(comments, scoring.scored_tables(spark, tables_dir))
+    return authors_by_influence(storage.stage(links, "reply-links"))

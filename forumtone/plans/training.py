@@ -15,13 +15,14 @@ Stages (each committed once and reused, see ``sources.storage``):
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 
 from forumtone.functions import text
 from forumtone.operators import features, prepare, reports, scoring, training, versions
@@ -98,6 +99,18 @@ def featurise(rows: DataFrame, vectorizer: CountVectorizerModel,
     return vectorizer.setInputCol(terms_col).setOutputCol("features").transform(rows)
 
 
+def _save_head(spark: SparkSession, fit: training.HeadFit, vocabulary_size: int, path: str) -> None:
+    """Writes a fitted head and its figures."""
+    fit.model.write().overwrite().save(os.path.join(path, "model"))
+    figures = spark.createDataFrame(
+        [(fit.head, vocabulary_size, fit.train_rows, fit.test_rows, fit.cv_auc, fit.test_auc,
+          [None if a is None else float(a) for a in fit.fold_auc])],
+        "head string, vocabulary_size bigint, train_rows bigint, test_rows bigint, "
+        "cv_auc double, test_auc double, fold_auc array<double>",
+    )
+    figures.coalesce(1).write.mode("errorifexists").parquet(os.path.join(path, "figures"))
+
+
 def write_head(spark: SparkSession, head: str, labelled: storage.Commit,
                vocabulary: storage.Commit, out_dir: str,
                on_stage: StageHook | None = None,
@@ -113,15 +126,7 @@ def write_head(spark: SparkSession, head: str, labelled: storage.Commit,
             fit = training.fit_head(rows, head, draws)
         finally:
             rows.unpersist()
-        fit.model.write().overwrite().save(os.path.join(path, "model"))
-        figures = spark.createDataFrame(
-            [(head, len(features.vocabulary_terms(vectorizer)), fit.train_rows, fit.test_rows,
-              fit.cv_auc, fit.test_auc,
-              [None if a is None else float(a) for a in fit.fold_auc])],
-            "head string, vocabulary_size bigint, train_rows bigint, test_rows bigint, "
-            "cv_auc double, test_auc double, fold_auc array<double>",
-        )
-        figures.coalesce(1).write.mode("errorifexists").parquet(os.path.join(path, "figures"))
+        _save_head(spark, fit, len(features.vocabulary_terms(vectorizer)), path)
 
     done, _ = storage.materialize_once(
         spark, os.path.join(out_dir, _model_stage(head)), build,
@@ -179,6 +184,47 @@ def training_summary(spark: SparkSession, commits: dict[str, storage.Commit]) ->
     return out.select("head", "vocabulary_size", "train_rows", "test_rows", "cv_auc", "test_auc")
 
 
+#: Settings that are fitted at once. Labelled rows are few, so a fit leaves most executors idle.
+AT_ONCE = 6
+#: Settings that are tried for each head.
+SETTINGS = tuple(training.Setting(s, r) for s in (True, False) for r in (0.01, 0.1, 1.0))
+
+
+def tune_models(spark: SparkSession, comment_dump: DataFrame, labels: DataFrame, out_dir: str,
+                settings: Sequence[training.Setting] = SETTINGS,
+                sources: Mapping[str, str] | None = None) -> DataFrame:
+    """Fits each head under every setting and saves the one that ranks best in
+    cross-validation, where ``saved_models`` finds it. One row of figures for
+    each head and setting; the test half has no part in the choice."""
+    labelled = write_labelled(spark, comment_dump, labels, out_dir, sources=sources)
+    vocabulary = write_vocabulary(spark, labelled, out_dir)
+    inputs = {"labelled": labelled.token, "vocabulary": vocabulary.token, "settings": repr(tuple(settings))}
+    tried = []
+
+    def build(head: str, path: str) -> None:
+        vectorizer = load_vectorizer(vocabulary)
+        rows = featurise(read_labelled(spark, labelled), vectorizer).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fit = inheritable_thread_target(spark)(lambda s: training.fit_head(rows, head, setting=s))
+            with ThreadPoolExecutor(AT_ONCE) as pool:
+                fits = dict(zip(settings, pool.map(fit, settings)))
+        finally:
+            rows.unpersist()
+        chosen = training.best_setting({s: fit.cv_auc for s, fit in fits.items()})
+        _save_head(spark, fits[chosen], len(features.vocabulary_terms(vectorizer)), path)
+        figures = [(head, s.standardised, s.reg_param, fit.cv_auc, fit.test_auc, s == chosen)
+                   for s, fit in fits.items()]
+        spark.createDataFrame(
+            figures, "head string, standardised boolean, reg_param double, cv_auc double, test_auc double, "
+            "chosen boolean").coalesce(1).write.parquet(os.path.join(path, "settings"))
+
+    for head in training.HEADS:
+        done, _ = storage.materialize_once(
+            spark, os.path.join(out_dir, _model_stage(head)), lambda path: build(head, path), inputs)
+        tried.append(os.path.join(done.path, "settings"))
+    return spark.read.parquet(*tried)
+
+
 # -- scoring with trained heads --------------------------------------------
 
 def score_with_heads(comments: DataFrame, vectorizer: CountVectorizerModel,
@@ -270,6 +316,13 @@ def train_sentiment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training_summary(spark, commits)
 
 
+def tune_sentiment_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole model selection job: both heads under several settings, the best
+    ones saved. The same ``out_dir`` again reuses what is finished."""
+    return tune_models(spark, *_inputs(spark, tables_dir), storage.job_dir(spark, "tune", out_dir),
+                       sources=tables.fingerprints(spark, tables_dir, "comment_dump", "comment_labels"))
+
+
 def _labelled_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     comment_dump, labels = _inputs(spark, tables_dir)
     rows = prepare.labelled_rows(versions.current_labelled(comment_dump, labels), labels)

@@ -127,3 +127,11 @@ def test_saved_heads_reload_with_same_predictions(spark, tmp_path):
             return sorted(tuple(r) for r in out.collect())
 
         assert scored(loaded) == scored(fit.model)
+
+
+def test_best_setting_is_the_usual_one_among_equals():
+    a, b, usual = training.Setting(True, 0.01), training.Setting(False, 0.1), training.Setting()
+    assert training.best_setting({a: 0.7, b: 0.7, usual: 0.7}) == usual
+    assert training.best_setting({a: 0.7, b: 0.8, usual: 0.7}) == b
+    assert training.best_setting({a: None, b: 0.1, usual: None}) == b
+    assert training.best_setting({a: None, b: None, usual: None}) == usual
