@@ -95,7 +95,8 @@ def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     total occurrences."""
     from forumtone.operators import features
 
-    return features.term_frequencies(_current(spark, tables_dir))
+    dump = tables.comment_dump(spark, tables_dir)
+    return features.term_frequencies(tables.finely(versions.current_bodies(dump).select("body"), dump))
 
 
 # -- filters, targets and joins --------------------------------------------
