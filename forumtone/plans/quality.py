@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumtone.functions import text
-from forumtone.operators import prepare, reports, versions
+from forumtone.operators import features, prepare, reports, versions
 from forumtone.plans import queries as q
 from forumtone.plans import scoring as scoring_plan
 from forumtone.sources import storage, tables
@@ -168,11 +168,9 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` terms in the most current comments with their document
-    frequency; a top-k over per-term counts that are combined map side."""
-    freq = q.term_document_frequency(spark, tables_dir)
-    return freq.orderBy(F.desc("doc_freq"), F.asc("term")).limit(k).select(
-        "term", F.col("doc_freq").alias("est_doc_freq")
-    )
+    frequency, which is exact."""
+    current = versions.current_bodies(tables.comment_dump(spark, tables_dir))
+    return features.top_terms(current, k).select("term", F.col("doc_freq").alias("est_doc_freq"))
 
 
 def approx_share_from_sample(spark: SparkSession, tables_dir: str,
