@@ -33,6 +33,8 @@ StageHook = Callable[[str, storage.Commit], None]
 
 LABELLED_STAGE = "labelled"
 VOCABULARY_STAGE = "vocabulary"
+#: Partitions of the rows that heads are fitted on. MLlib merges the sums of eight into two.
+TRAINING_PARTITIONS = 8
 
 
 def _model_stage(head: str) -> str:
@@ -99,6 +101,17 @@ def featurise(rows: DataFrame, vectorizer: CountVectorizerModel,
     return vectorizer.setInputCol(terms_col).setOutputCol("features").transform(rows)
 
 
+def training_rows(spark: SparkSession, labelled: storage.Commit, vectorizer: CountVectorizerModel) -> DataFrame:
+    """The labelled rows as features, kept at hand for the fits.
+
+    Each step of a fit adds up one gradient per partition, as long as the
+    vocabulary, and Spark's driver gets the last sums. They are few as long as
+    the partitions are; labelled rows are short and need no more.
+    """
+    rows = featurise(read_labelled(spark, labelled), vectorizer).select("id", "pos_label", "neg_label", "features")
+    return rows.coalesce(TRAINING_PARTITIONS).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _save_head(spark: SparkSession, fit: training.HeadFit, vocabulary_size: int, path: str) -> None:
     """Writes a fitted head and its figures."""
     fit.model.write().overwrite().save(os.path.join(path, "model"))
@@ -119,9 +132,7 @@ def write_head(spark: SparkSession, head: str, labelled: storage.Commit,
 
     def build(path: str) -> None:
         vectorizer = load_vectorizer(vocabulary)
-        rows = featurise(read_labelled(spark, labelled), vectorizer).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        rows = training_rows(spark, labelled, vectorizer)
         try:
             fit = training.fit_head(rows, head, draws)
         finally:
@@ -203,7 +214,7 @@ def tune_models(spark: SparkSession, comment_dump: DataFrame, labels: DataFrame,
 
     def build(head: str, path: str) -> None:
         vectorizer = load_vectorizer(vocabulary)
-        rows = featurise(read_labelled(spark, labelled), vectorizer).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = training_rows(spark, labelled, vectorizer)
         try:
             fit = inheritable_thread_target(spark)(lambda s: training.fit_head(rows, head, setting=s))
             with ThreadPoolExecutor(AT_ONCE) as pool:

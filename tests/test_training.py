@@ -5,10 +5,13 @@ from __future__ import annotations
 
 import random
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from forumtone.operators import features, prepare, training
+from forumtone.plans import training as plans
+from forumtone.sources import storage
 
 import brute
 
@@ -135,3 +138,18 @@ def test_best_setting_is_the_usual_one_among_equals():
     assert training.best_setting({a: 0.7, b: 0.8, usual: 0.7}) == b
     assert training.best_setting({a: None, b: 0.1, usual: None}) == b
     assert training.best_setting({a: None, b: None, usual: None}) == usual
+
+
+def test_heads_are_fitted_on_few_partitions(spark, tmp_path):
+    # Each partition of the training rows sends sums as long as the vocabulary.
+    rows = spark.range(200).selectExpr(
+        "cast(id as string) as id", "'good' as body", "array('good') as terms", "id % 2 as pos_label", "0 as neg_label")
+    rows.repartition(40).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "labelled"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        vectorizer = CountVectorizerModel.from_vocabulary(["good"], inputCol="terms", outputCol="features", binary=True)
+        found = plans.training_rows(spark, storage.Commit(str(tmp_path), "labelled", {}), vectorizer)
+        assert found.count() == 200 and found.rdd.getNumPartitions() == plans.TRAINING_PARTITIONS
+        found.unpersist()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
