@@ -15,29 +15,42 @@ from forumtone.sources import feed, storage, tables
 
 #: The columns whose change begins a new period.
 VALUES = [c for c in schemas.COMMENT_COLUMNS if c not in ("id", "retrieved_on")]
-FETCHES, HISTORY = "fetches", "history"
+#: The stored table holds every fetch once, in two folders: those that begin a
+#: period (the history) and those that repeat what the one before them said.
+FETCHES, KIND, PERIOD, REPEAT = "fetches", "kind", "period", "repeat"
+HISTORY = os.path.join(FETCHES, f"{KIND}={PERIOD}")
+STORED = (", ".join(f"{c} {schemas.COMMENT_DUMP[c].dataType.simpleString()}" for c in ("id", *VALUES))
+          + f", valid_from bigint, valid_to bigint, {KIND} string")
 
 
 def one_per_moment(rows: DataFrame) -> DataFrame:
     """One fetch for each comment and moment, by the tie order of current
-    versions."""
+    versions. Rows are dealt by comment, as periods need them, so that they are
+    shuffled once."""
     order = [c for c in versions.COMMENT_TIE_ORDER if c != "retrieved_on"]
     ranked = order + [c for c in VALUES if c not in order]
-    best = rows.groupBy("id", "retrieved_on").agg(F.max(F.struct(*ranked)).alias("best"))
+    best = rows.repartition("id").groupBy("id", "retrieved_on").agg(F.max(F.struct(*ranked)).alias("best"))
     return best.select(*[F.col(c) if c in ("id", "retrieved_on") else F.col(f"best.{c}")
                          for c in schemas.COMMENT_COLUMNS])
 
 
 def periods(fetches: DataFrame) -> DataFrame:
-    """Consecutive fetches with the same values become one row, valid from the
-    first of them to the comment's next period (NULL for the last). A missing
-    moment is before all others."""
+    """Consecutive fetches with the same values are one period, valid from the
+    first of them to the comment's next period (NULL for the last). The others
+    repeat it. A missing moment is before all others."""
     line = Window.partitionBy("id").orderBy(F.asc_nulls_first("retrieved_on"))
-    values = F.struct(*VALUES)
-    begins = fetches.withColumn("_before", F.lag(F.struct(values.alias("values"))).over(line)).where(
-        F.col("_before").isNull() | ~F.col("_before.values").eqNullSafe(values))
-    return begins.select("id", *VALUES, F.col("retrieved_on").alias("valid_from"),
-                         F.lead("retrieved_on").over(line).alias("valid_to"))
+    later = Window.partitionBy("id").orderBy(F.desc_nulls_last("retrieved_on")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    values, begins = F.struct(*VALUES), F.col(KIND) == PERIOD
+    marked = fetches.withColumn("_before", F.lag(F.struct(values.alias("values"))).over(line)).withColumn(
+        KIND, F.when(F.col("_before").isNotNull() & F.col("_before.values").eqNullSafe(values), REPEAT).otherwise(PERIOD))
+    following = F.last(F.when(begins, F.col("retrieved_on")), ignorenulls=True).over(later)
+    return marked.withColumn("_next", following).select(
+        "id", *VALUES, F.col("retrieved_on").alias("valid_from"), F.when(begins, F.col("_next")).alias("valid_to"), KIND)
+
+
+def _stored(spark: SparkSession, done: storage.Commit) -> DataFrame:
+    return spark.read.schema(STORED).parquet(upkeep.part(done, FETCHES).path)
 
 
 def extend(spark: SparkSession, out_dir: str, fetched: DataFrame, source: str) -> storage.Commit:
@@ -46,17 +59,20 @@ def extend(spark: SparkSession, out_dir: str, fetched: DataFrame, source: str) -
     change nothing, and they may come in any order."""
     stage_dir = os.path.join(out_dir, "comment_history")
     before = storage.latest_commit(spark, stage_dir)
-    new = storage.stage(one_per_moment(fetched.select(*schemas.COMMENT_COLUMNS)), "fetches")
+    new = one_per_moment(fetched.select(*schemas.COMMENT_COLUMNS))
     if before is None:
-        return upkeep.write_version(spark, stage_dir, {FETCHES: new, HISTORY: periods(new)}, {"base": "", "source": source})
-    known, history = (spark.read.parquet(upkeep.part(before, name).path) for name in (FETCHES, HISTORY))
-    ids = new.select("id").distinct()
-    touched = storage.stage(
-        one_per_moment(known.join(ids, "id", "left_semi").unionByName(new)), "touched")
-    return upkeep.write_version(spark, stage_dir, {
-        FETCHES: known.join(ids, "id", "left_anti").unionByName(touched),
-        HISTORY: history.join(ids, "id", "left_anti").unionByName(periods(touched)),
-    }, {"base": before.token, "source": source})
+        rows = periods(new)
+    else:
+        new, known = storage.stage(new, "fetches"), _stored(spark, before)
+        ids = new.select("id").distinct()
+        earlier = known.join(ids, "id", "left_semi").select("id", *VALUES, F.col("valid_from").alias("retrieved_on"))
+        rows = known.join(ids, "id", "left_anti").unionByName(periods(one_per_moment(earlier.unionByName(new))))
+
+    def build(path: str) -> None:
+        rows.write.partitionBy(KIND).parquet(os.path.join(path, FETCHES))
+
+    return storage.materialize_once(
+        spark, stage_dir, build, {"base": before.token if before else "", "source": source})[0]
 
 
 def as_known_at(history: DataFrame, moment: int) -> DataFrame:
@@ -70,4 +86,4 @@ def comment_history(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = storage.job_dir(spark, "history", out_dir)
     extend(spark, out, tables.comment_dump(spark, tables_dir), "comment_dump")
     lines = feed.parsed_rows(feed.classify_lines(tables.comment_lines(spark, tables_dir)))
-    return spark.read.parquet(upkeep.part(extend(spark, out, lines, "comment_lines"), HISTORY).path)
+    return _stored(spark, extend(spark, out, lines, "comment_lines")).where(F.col(KIND) == PERIOD).drop(KIND)

@@ -59,3 +59,15 @@ def test_history_of_dump_and_feed(spark, odd, tmp_path):
         kept = ["id", *history.VALUES]
         assert past.select(*kept).exceptAll(versions.current_comments(all_rows).select(*kept)).count() == 0
         assert past.count() == all_rows.select("id").distinct().count()
+
+
+def test_each_fetch_is_stored_once(spark, tmp_path):
+    row = {c: None for c in schemas.COMMENT_COLUMNS} | {"id": "c1", "created_utc": 1}
+    fetches = [row | {"retrieved_on": at, "body": body} for at, body in ((1, "a"), (2, "a"), (3, "b"), (4, "b"), (5, "a"))]
+    table = spark.createDataFrame(fetches, schemas.COMMENT_DUMP)
+    history.extend(spark, str(tmp_path), table.where("retrieved_on <> 3"), "first")
+    done = history.extend(spark, str(tmp_path), table.where("retrieved_on = 3"), "second")
+    stored = spark.read.option("recursiveFileLookup", True).parquet(done.path)
+    assert sorted(r.valid_from for r in stored.collect()) == [1, 2, 3, 4, 5]
+    found = spark.read.parquet(upkeep.part(done, history.HISTORY).path)
+    assert sorted((r.valid_from, r.body, r.valid_to) for r in found.collect()) == [(1, "a", 3), (3, "b", 5), (5, "a", None)]
