@@ -9,7 +9,7 @@ ones, never a mixture, and a stopped run leaves the old version in force.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +25,15 @@ DELETED = "[deleted]"
 CURRENT, SCORED, DUMP = "current", "scored", "dump"
 
 
-def write_version(spark: SparkSession, stage_dir: str, parts: Mapping[str, DataFrame],
+def write_version(spark: SparkSession, stage_dir: str, parts: Mapping[str, DataFrame | Callable[[str], DataFrame]],
                   inputs: Mapping[str, str]) -> storage.Commit:
-    """Writes all parts and commits them together."""
+    """Writes all parts in turn and commits them together. A part that is built
+    from those before it is a function of the version's folder."""
 
     def build(path: str) -> None:
         for name, rows in parts.items():
-            rows.write.mode("errorifexists").parquet(os.path.join(path, name))
+            found = rows(path) if callable(rows) else rows
+            found.write.mode("errorifexists").parquet(os.path.join(path, name))
 
     return storage.materialize_once(spark, stage_dir, build, inputs)[0]
 
@@ -73,9 +75,10 @@ class ScoredComments:
 
     def start(self, comment_dump: DataFrame, sources: Mapping[str, str] | None = None) -> storage.Commit:
         """Scores all comments of a dump, unless the folder holds them already."""
-        current = storage.stage(versions.current_comments(comment_dump), "current")
-        return write_version(self.spark, self.stage_dir, {CURRENT: current, SCORED: self._score(current)},
-                             {"base": "", **(sources or {})})
+        score = lambda path: self._score(
+            self.spark.read.schema(schemas.COMMENT_DUMP).parquet(os.path.join(path, CURRENT)))
+        return write_version(self.spark, self.stage_dir, {
+            CURRENT: versions.current_comments(comment_dump), SCORED: score}, {"base": "", **(sources or {})})
 
     def apply(self, lines: DataFrame) -> storage.Commit:
         """Merges a feed of raw lines, scoring only comments that it changes.

@@ -92,3 +92,9 @@ def test_tables_of_other_runs_are_left_alone(spark, tmp_path):
     spark.range(3).write.parquet(path)
     assert not storage.empty_own(spark, storage.Commit(str(tmp_path), "attempt-other", {}))
     assert spark.read.parquet(path).count() == 3
+
+
+def test_a_part_can_be_built_from_the_one_before_it(spark, tmp_path):
+    done = upkeep.write_version(spark, str(tmp_path), {
+        "first": spark.range(3), "second": lambda path: spark.read.parquet(f"{path}/first").where("id > 0")}, {})
+    assert sorted(r.id for r in spark.read.parquet(upkeep.part(done, "second").path).collect()) == [1, 2]
