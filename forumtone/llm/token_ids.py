@@ -21,6 +21,12 @@ split_chunks = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
 MEMO_ENTRIES, MEMO_CHARS = 1_000_000, 64
 
 
+#: White space before a space. Without it, every space but the first character begins a chunk.
+WIDE = tuple(c + " " for c in "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
+    map(chr, range(0x2000, 0x200B))))
+ASCII_WIDE = WIDE[:6]
+
+
 class ChunkIds(dict):
     """chunk -> its ids as little-endian 32-bit integers, filled on demand."""
 
@@ -28,18 +34,46 @@ class ChunkIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        self.after_space = AfterSpace(self)
 
-    def __missing__(self, chunk: str) -> bytes:
+    def new(self, chunk: str) -> bytes:
         ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(chunk) <= MEMO_CHARS:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[chunk] = packed
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, chunk: str) -> bytes:
+        return remember(self, chunk, self.new(chunk))
+
+    def by_chunks(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, split_chunks(text)))
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, split_chunks(text or "")))
+        text = text or ""
+        if any(pair in text for pair in (ASCII_WIDE if text.isascii() else WIDE)):
+            return self.by_chunks(text)
+        first, *words = text.split(" ")  # much faster than the pattern
+        return self.by_chunks(first) + b"".join(map(self.after_space.__getitem__, words))
+
+
+class AfterSpace(dict):
+    """What stands between two spaces -> its ids, with those of the first space."""
+
+    def __init__(self, chunks: ChunkIds):
+        super().__init__()
+        self.chunks = chunks
+
+    def __missing__(self, words: str) -> bytes:
+        text = " " + words
+        if len(split_chunks(text)) > 1:  # holds other white space, as a line feed
+            return self.chunks.by_chunks(text)
+        return remember(self, words, self.chunks.new(text))
+
+
+def remember(memo: dict[str, bytes], key: str, ids: bytes) -> bytes:
+    if len(key) <= MEMO_CHARS:
+        if len(memo) >= MEMO_ENTRIES:
+            memo.clear()
+        memo[key] = ids
+    return ids
 
 
 @lru_cache(maxsize=2)

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from forumtone.llm import byte_bpe, packing, token_files
 from forumtone.llm.common import tokenizer_file
+from forumtone.llm.token_ids import ChunkIds
 from forumtone.sources import storage
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,6 +52,14 @@ def test_byte_pairs(texts):
             len(ids), sha(",".join(map(str, ids)).encode()), sha((text or "").encode())), text
 
 
+@pytest.mark.parametrize("text", ["", " ", "a b", " a ", "a\nb c\n", "a  b", "a\xa0 b c", "é b\u3000c d"])
+def test_words_after_a_space_are_remembered(text, ids_of):
+    memo = ChunkIds(tokenizer_file("byte_bpe_50k.json"))
+    for _ in range(2):
+        assert np.array_equal(np.frombuffer(memo.encode(text), "<u4"), ids_of(text)[:-1])
+    assert ("b" in memo.after_space) == (text == "a b")  # elsewhere b has other white space beside it
+
+
 def test_packing(texts, ids_of):
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(texts.repartition(2), tokenizer_file("byte_bpe_50k.json")).collect():
