@@ -18,6 +18,7 @@ import os
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
@@ -241,17 +242,16 @@ def tune_models(spark: SparkSession, comment_dump: DataFrame, labels: DataFrame,
 def score_with_heads(comments: DataFrame, vectorizer: CountVectorizerModel,
                      heads: dict[str, CrossValidatorModel]) -> DataFrame:
     """Adds ``pos``/``neg`` predictions and probabilities from the trained
-    heads, applied one after the other to the same rows (no join)."""
-    df = featurise(text.with_terms(comments), vectorizer)
-    for head, model in heads.items():
-        best = model.bestModel
-        best = best.copy().setFeaturesCol("features").setPredictionCol(head).setProbabilityCol(
-            f"{head}_probability_vector"
-        ).setRawPredictionCol(f"{head}_raw")
-        df = best.transform(df).withColumn(
-            f"{head}_probability", training.positive_probability(f"{head}_probability_vector")
-        ).drop(f"{head}_probability_vector", f"{head}_raw")
-    return df.drop("terms", "features")
+    heads, applied side by side to the terms of the same rows (no join)."""
+    models = {head: model.bestModel for head, model in heads.items()}
+    weights = np.array([m.coefficients.toArray() for m in models.values()])
+    df = comments.withColumn("_sums", text.weigh_terms("body", vectorizer.vocabulary, weights))
+    added = []
+    for i, (head, m) in enumerate(models.items()):
+        chance = scoring.probability(F.col("_sums")[i] + F.lit(float(m.intercept)))
+        added += [F.when(chance > F.lit(m.getThreshold()), 1.0).otherwise(0.0).alias(head),
+                  chance.alias(f"{head}_probability")]
+    return df.select(*comments.columns, *added)
 
 
 def scored_with_trained(comment_dump: DataFrame, thread_dump: DataFrame,
