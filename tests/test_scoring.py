@@ -4,6 +4,7 @@ shape."""
 from __future__ import annotations
 
 import brute
+from forumtone.functions import text
 from forumtone.operators import scoring, versions
 from forumtone.plans import queries, scoring as scoring_plan
 from forumtone.sources import tables
@@ -43,6 +44,24 @@ def test_null_body_gets_intercepts(spark):
     assert (got["c"].pos_margin, got["c"].matched_terms) == (-1.0, 1)
 
 
+def test_terms_are_weighed_where_they_are_built(spark, capsys):
+    """Scoring adds no row for each term and no shuffle. Terms that come twice in the
+    weight table count twice, as in the joined form for tables of any size."""
+    heads = [scoring.Head("pos", -2.0, 0.2), scoring.Head("neg", -2.25, 0.25)]
+    weights = spark.createDataFrame(
+        [("a_b", 1.0, 0.5), ("a_b", 1.0, 0.5), ("b", 0.25, None), (None, 4.0, 4.0), (".", 8.0, 8.0), ("c_a_b", 2.0, 0.0)],
+        "term string, pos_weight double, neg_weight double")
+    rows = [("1", "a b a b"), ("2", "a. b"), ("3", "c a_b"), ("4", None), ("5", "c a b")]
+    comments = spark.createDataFrame(rows, "id string, body string")
+    scored = scoring.with_margins(comments, weights, heads)
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert "Generate" not in plan and "Exchange" not in plan
+    joined = scoring.with_margins(text.with_terms(comments), weights, heads, terms_col="terms").drop("terms")
+    assert sorted(map(tuple, scored.collect()), key=str) == sorted(map(tuple, joined.collect()), key=str)
+    assert {r.id: r.matched_terms for r in scored.collect()} == {"1": 3, "2": 1, "3": 3, "4": 0, "5": 4}
+
+
 def test_scored_table_shape(spark, sf001):
     scored = queries.project_scored(spark, sf001)
     assert scored.columns == scoring_plan.scored_schema_columns()

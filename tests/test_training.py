@@ -7,8 +7,10 @@ import random
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import functions as F
 
+from forumtone.functions import text
 from forumtone.operators import features, prepare, training
 from forumtone.plans import training as plans
 from forumtone.sources import storage
@@ -153,3 +155,22 @@ def test_heads_are_fitted_on_few_partitions(spark, tmp_path):
         found.unpersist()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_heads_are_applied_where_terms_are_built(spark, capsys):
+    """The same chances as from feature vectors, for made-up comments, without building any."""
+    draw = random.Random(5)
+    rows = [(str(i), " ".join(draw.choices("abcdef", k=6)), float(i % 3 == 0)) for i in range(60)] + [("n", None, 0.0)]
+    comments = spark.createDataFrame(rows, "id string, body string, label double")
+    vectorizer = CountVectorizerModel.from_vocabulary(["b", "a_b", "a", "c_d_e"], inputCol="terms", outputCol="features", binary=True)
+    vectors = plans.featurise(text.with_terms(comments), vectorizer)
+    model = training.logistic(0.3).fit(vectors)
+    expected = {r.id: (r.prediction, r.p) for r in model.transform(vectors).select(
+        "id", "prediction", training.positive_probability().alias("p")).collect()}
+    scored = plans.score_with_heads(comments, vectorizer, {"pos": CrossValidatorModel(model)})
+    scored.explain()
+    assert "UDF(" not in capsys.readouterr().out
+    found = {r.id: (r.pos, r.pos_probability) for r in scored.collect()}
+    assert found.keys() == expected.keys() and len({p for _, p in found.values()}) > 4
+    for key, (flag, chance) in found.items():
+        assert flag == expected[key][0] and abs(chance - expected[key][1]) < 1e-12
