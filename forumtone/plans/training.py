@@ -479,36 +479,23 @@ def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     weight-table heads, over the same joined and filtered comments, to watch
     how far a retrained model moves the reports.
 
-    Both scorings are stacked with a tag and summed in one aggregation by
-    day, so the two scored tables are never joined to each other.
+    Both kinds of heads are applied to the same rows, which are read, shuffled
+    and joined to their threads once.
     """
     comment_dump, labels = _inputs(spark, tables_dir)
-    thread_dump = tables.thread_dump(spark, tables_dir)
-    out = storage.fresh_dir(spark, "drift")
-    commits = train_models(spark, comment_dump, labels, out)
-    vectorizer, heads = load_models(commits)
-    trained = scored_with_trained(comment_dump, thread_dump, vectorizer, heads)
-    weighted = scoring_plan.scored_from_tables(
-        comment_dump, thread_dump, tables.term_weights(spark, tables_dir),
-        tables.model_heads(spark, tables_dir),
-    )
-    cols = ["created_utc", "pos", "neg"]
-    stacked = trained.select(F.lit(True).alias("_trained"), *cols).unionByName(
-        weighted.select(F.lit(False).alias("_trained"), *cols)
-    )
-    t = F.col("_trained")
-
-    def share(flag: bool, col: str) -> F.Column:
-        picked = t if flag else ~t
-        return F.lit(100.0) * F.sum(F.when(picked, F.col(col))) / F.count(F.when(picked, 1))
-
-    return stacked.groupBy(reports.utc_date(F.col("created_utc")).alias("date")).agg(
-        F.count(F.when(t, 1)).alias("comments"),
-        share(True, "pos").alias("trained_pos"),
-        share(True, "neg").alias("trained_neg"),
-        share(False, "pos").alias("weighted_pos"),
-        share(False, "neg").alias("weighted_neg"),
-    )
+    commits = train_models(spark, comment_dump, labels, storage.fresh_dir(spark, "drift"))
+    comments = prepare.scorable(versions.current_comments(comment_dump).select("id", "body", "created_utc", "link_id"))
+    trained = score_with_heads(comments, *load_models(commits)).select(
+        *comments.columns, *(F.col(h).alias(f"trained_{h}") for h in training.HEADS))
+    both = scoring.with_predictions(
+        trained, tables.term_weights(spark, tables_dir), scoring.read_heads(tables.model_heads(spark, tables_dir)))
+    joined = prepare.join_comment_thread(
+        both.drop("body"), versions.current_threads(tables.thread_dump(spark, tables_dir)))
+    share = lambda flag: F.lit(100.0) * F.sum(flag) / F.count(F.lit(1))
+    return joined.groupBy(reports.utc_date(F.col("created_utc")).alias("date")).agg(
+        F.count(F.lit(1)).alias("comments"),
+        *(share(f"trained_{h}").alias(f"trained_{h}") for h in training.HEADS),
+        *(share(h).alias(f"weighted_{h}") for h in training.HEADS))
 
 
 def _labelled_margins(spark: SparkSession, tables_dir: str) -> DataFrame:

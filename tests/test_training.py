@@ -108,6 +108,11 @@ def test_score_drift_weighted_side_equals_daily_shares(spark, sf001):
         assert 0.0 <= d.trained_pos <= 100.0 and 0.0 <= d.trained_neg <= 100.0
 
 
+def test_score_drift_reads_comments_once(spark, sf001, capsys):
+    plans.score_drift(spark, sf001).explain()
+    assert capsys.readouterr().out.count("comment_dump.parquet") == 1
+
+
 def test_saved_heads_reload_with_same_predictions(spark, tmp_path):
     from pyspark.ml.tuning import CrossValidatorModel
 
